@@ -12,9 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from hourwise.operators import calendar as cal
+from hourwise.operators import feed as cdc
 from hourwise.operators import history as hist
-from hourwise.plans.inputs import SNAPSHOT, load_inputs
+from hourwise.operators import model
+from hourwise.operators import reports
+from hourwise.operators import trend
+from hourwise.config import ForestParams
+from hourwise.plans.forecast import forecast_stages, run_forecast
+from hourwise.plans.inputs import (
+    CITIES_TABLE,
+    ORDERS_TABLE,
+    SNAPSHOT,
+    Inputs,
+    load_feed,
+    load_inputs,
+    load_orders_audit,
+    table_path,
+)
+from hourwise.session import fresh_path, work_dir
+from hourwise.sources.tables import append_forecast as append_rows
+from hourwise.sources.tables import ORDER_SCHEMA, read_forecast, read_orders
 
 # Shared DuckDB building blocks: the snapshot's history start 2025-01-06 and
 # run date 2026-06-15 (so the training cut is at most 2026-06-14 23:00).
@@ -289,4 +309,659 @@ future AS (
 
 FUTURE_GRID_SQL = BASE_SQL + FUTURE_SQL + "SELECT * FROM future"
 
-__all__ = ["SNAPSHOT", "F"]
+
+
+# The slot-mean forecast chain in DuckDB: profile, horizon, trends, growth,
+# adjustment and the published rows. Horizon days 2026-06-15 .. 2026-07-16;
+# days 0-6 end before 2026-06-22, days 0-10 before 2026-06-26.
+CHAIN_SQL = """
+, profile AS (
+  SELECT branch_id, service_type_id, weekday, hour,
+         avg(demand) AS mean_demand, count(*) AS n_hours
+  FROM training GROUP BY 1, 2, 3, 4
+),
+slot AS (
+  SELECT f.*, coalesce(CAST(round_even(p.mean_demand, 0) AS BIGINT), 0) AS demand
+  FROM future f LEFT JOIN profile p
+    ON p.branch_id = f.branch_id AND p.service_type_id = f.service_type_id
+   AND p.weekday = f.weekday AND p.hour = f.hour
+),
+extended AS (
+  SELECT * FROM training
+  UNION ALL
+  SELECT * FROM slot WHERE hour_ts < TIMESTAMP '2026-06-22 00:00:00'
+),
+weekly AS (
+  SELECT city, service_type_id, week_index, CAST(sum(demand) AS BIGINT) AS demand,
+         count(DISTINCT weekday) AS n_days
+  FROM training WHERE city IS NOT NULL GROUP BY 1, 2, 3
+),
+weekly_ext AS (
+  SELECT city, service_type_id, week_index, CAST(sum(demand) AS BIGINT) AS demand,
+         count(DISTINCT weekday) AS n_days
+  FROM extended WHERE city IS NOT NULL GROUP BY 1, 2, 3
+),
+city_trends AS (
+  SELECT city, service_type_id,
+         CASE WHEN count(*) > 1 THEN regr_slope(demand, week_index) ELSE 0.0 END AS slope,
+         CASE WHEN count(*) > 1 THEN regr_intercept(demand, week_index) ELSE avg(demand) END
+           AS intercept,
+         count(*) AS n_weeks
+  FROM weekly WHERE n_days = 7 GROUP BY 1, 2
+),
+forecast_trends AS (
+  SELECT city, service_type_id,
+         CASE WHEN count(*) > 1 THEN regr_slope(demand, week_index) ELSE 0.0 END AS slope,
+         CASE WHEN count(*) > 1 THEN regr_intercept(demand, week_index) ELSE avg(demand) END
+           AS intercept,
+         count(*) AS n_weeks
+  FROM weekly_ext WHERE n_days = 7 GROUP BY 1, 2
+),
+hweeks AS (
+  SELECT CAST(unnest(generate_series(
+           date_diff('day', date_trunc('week', start_ts), DATE '2026-06-15') // 7 + 1,
+           date_diff('day', date_trunc('week', start_ts), DATE '2026-07-16') // 7 + 1)) AS INTEGER)
+           AS week_index
+  FROM bounds
+),
+levels AS (
+  SELECT t.city, t.service_type_id, h.week_index,
+         t.slope * h.week_index + t.intercept AS level
+  FROM city_trends t CROSS JOIN hweeks h
+),
+fc_levels AS (
+  SELECT t.city, t.service_type_id, h.week_index,
+         t.slope * h.week_index + t.intercept AS level
+  FROM forecast_trends t CROSS JOIN hweeks h
+),
+growth AS (
+  SELECT city, service_type_id, week_index, level,
+         CASE WHEN row_number() OVER w = 1 THEN 0.0
+              WHEN bool_or(level = 0) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                THEN 0.0
+              ELSE level / first_value(level) OVER w END AS growth
+  FROM levels WINDOW w AS (PARTITION BY city, service_type_id ORDER BY week_index)
+),
+fc_growth AS (
+  SELECT city, service_type_id, week_index, level,
+         CASE WHEN row_number() OVER w = 1 THEN 0.0
+              WHEN bool_or(level = 0) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                THEN 0.0
+              ELSE level / first_value(level) OVER w END AS growth
+  FROM fc_levels WINDOW w AS (PARTITION BY city, service_type_id ORDER BY week_index)
+),
+ratios AS (
+  SELECT city, service_type_id, week_index, level,
+         CASE WHEN lag(level) OVER w IS NULL OR lag(level) OVER w = 0 THEN NULL
+              ELSE level / lag(level) OVER w END AS ratio
+  FROM levels WINDOW w AS (PARTITION BY city, service_type_id ORDER BY week_index)
+),
+adjusted AS (
+  SELECT s.branch_id, s.service_type_id, s.city, s.hour_ts, s.week_index, s.demand,
+         CASE WHEN s.hour_ts < TIMESTAMP '2026-06-26 00:00:00' THEN 1.0
+              ELSE coalesce(g.growth, 0.0) END AS growth
+  FROM slot s LEFT JOIN fc_growth g
+    ON g.city = s.city AND g.service_type_id = s.service_type_id AND g.week_index = s.week_index
+),
+adjusted2 AS (
+  SELECT *, demand * growth AS adjusted FROM adjusted
+),
+hourly_rows AS (
+  SELECT branch_id, service_type_id, city, 'hourly' AS detail_level,
+         CAST(hour_ts AS DATE) AS forecast_date, CAST(hour(hour_ts) AS INTEGER) AS hour,
+         demand AS forecast
+  FROM slot WHERE hour_ts < TIMESTAMP '2026-06-26 00:00:00'
+),
+daily_rows AS (
+  SELECT branch_id, service_type_id, city, CAST(hour_ts AS DATE) AS forecast_date,
+         CAST(round_even(sum(adjusted), 0) AS BIGINT) AS forecast
+  FROM adjusted2
+  WHERE city IS NOT NULL AND hour_ts >= TIMESTAMP '2026-06-26 00:00:00'
+  GROUP BY 1, 2, 3, 4
+),
+published AS (
+  SELECT branch_id, service_type_id, detail_level, forecast_date, hour, forecast,
+         DATE '2026-06-15' AS run_date
+  FROM hourly_rows
+  UNION ALL
+  SELECT branch_id, service_type_id, 'daily', forecast_date, CAST(NULL AS INTEGER), forecast,
+         DATE '2026-06-15'
+  FROM daily_rows
+)
+"""
+
+FULL_SQL = BASE_SQL + FUTURE_SQL + CHAIN_SQL
+
+
+def slot_mean_stages(inputs: Inputs, materialize: bool = False):
+    return forecast_stages(inputs, "slot_mean", materialize=materialize)
+
+
+def slot_mean_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean demand per branch, service type, weekday and hour of the history."""
+    inputs = load_inputs(spark, tables_dir)
+    return model.slot_mean_profile(
+        hist.training_history(inputs.keyed, inputs.cities, inputs.window)
+    )
+
+
+SLOT_MEAN_PROFILE_SQL = FULL_SQL + "SELECT * FROM profile"
+
+
+def slot_mean_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The base forecast with the forest replaced by the rounded slot mean."""
+    return slot_mean_stages(load_inputs(spark, tables_dir)).base
+
+
+SLOT_MEAN_FORECAST_SQL = FULL_SQL + "SELECT * FROM slot"
+
+
+def extended_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training history plus the predicted days 0-6, as the trend fit reads it."""
+    return slot_mean_stages(load_inputs(spark, tables_dir)).extended
+
+
+EXTENDED_HISTORY_SQL = FULL_SQL + "SELECT * FROM extended"
+
+
+def weekly_city_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly demand per city and service type of the actual history."""
+    inputs = load_inputs(spark, tables_dir)
+    training = hist.training_history(inputs.keyed, inputs.cities, inputs.window)
+    return trend.weekly_city_demand(training)
+
+
+WEEKLY_CITY_DEMAND_SQL = FULL_SQL + "SELECT * FROM weekly"
+
+
+def _history_lines(inputs: Inputs) -> DataFrame:
+    training = hist.training_history(inputs.keyed, inputs.cities, inputs.window)
+    return trend.fit_city_trends(trend.weekly_city_demand(training))
+
+
+def city_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One least-squares line per city and service type over complete weeks."""
+    return _history_lines(load_inputs(spark, tables_dir))
+
+
+CITY_TRENDS_SQL = FULL_SQL + "SELECT * FROM city_trends"
+
+
+def forecast_city_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines as the job fits them: history plus the predicted first week."""
+    return slot_mean_stages(load_inputs(spark, tables_dir)).lines
+
+
+FORECAST_CITY_TRENDS_SQL = FULL_SQL + "SELECT * FROM forecast_trends"
+
+
+def trend_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly growth of each history trend line over the horizon weeks."""
+    inputs = load_inputs(spark, tables_dir)
+    first, last = cal.horizon_week_range(inputs.window, inputs.config)
+    return trend.trend_growth(_history_lines(inputs), first, last)
+
+
+TREND_GROWTH_SQL = FULL_SQL + "SELECT * FROM growth"
+
+
+def weekly_trend_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-on-week ratio of each history trend line over the horizon weeks."""
+    inputs = load_inputs(spark, tables_dir)
+    first, last = cal.horizon_week_range(inputs.window, inputs.config)
+    return trend.weekly_trend_ratio(_history_lines(inputs), first, last)
+
+
+WEEKLY_TREND_RATIO_SQL = FULL_SQL + "SELECT * FROM ratios"
+
+
+def adjusted_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot-mean hours with the weekly city growth applied from day 11."""
+    return slot_mean_stages(load_inputs(spark, tables_dir)).adjusted
+
+
+ADJUSTED_FORECAST_SQL = (
+    FULL_SQL
+    + """
+SELECT branch_id, service_type_id, city, hour_ts, week_index, demand, growth, adjusted
+FROM adjusted2
+"""
+)
+
+
+def daily_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth-adjusted daily totals for days 11-31 of mapped series."""
+    return slot_mean_stages(load_inputs(spark, tables_dir)).daily
+
+
+DAILY_FORECAST_SQL = FULL_SQL + "SELECT * FROM daily_rows"
+
+
+def hourly_forecast_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rows for days 0-10 in the published shape, city kept."""
+    return slot_mean_stages(load_inputs(spark, tables_dir)).hourly
+
+
+HOURLY_FORECAST_ROWS_SQL = FULL_SQL + "SELECT * FROM hourly_rows"
+
+
+def demand_forecast_slot_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job with the slot mean as predictor, appended to a new table.
+
+    Returns the rows of the run date as stored in that table.
+    """
+    stages = slot_mean_stages(load_inputs(spark, tables_dir), materialize=True)
+    target = fresh_path(spark, "forecast")
+    append_rows(stages.published, target)
+    return read_forecast(spark, target)
+
+
+DEMAND_FORECAST_SLOT_MEAN_SQL = FULL_SQL + "SELECT * FROM published"
+
+
+def append_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append one run to an empty table, then again as a rerun would.
+
+    The table ends up holding every row twice: appends never overwrite.
+    """
+    stages = slot_mean_stages(load_inputs(spark, tables_dir), materialize=True)
+    target = fresh_path(spark, "forecast")
+    rows = stages.published.checkpoint(eager=True)
+    append_rows(rows, target)
+    append_rows(rows, target)
+    return read_forecast(spark, target)
+
+
+APPEND_FORECAST_SQL = (
+    FULL_SQL + "SELECT * FROM published UNION ALL SELECT * FROM published"
+)
+
+
+# Forest size of the named forest jobs. The production default (ForestParams)
+# is 600 trees of depth 30; on one machine that takes close to an hour at the
+# smallest table size and its trees do not fit in driver memory at larger
+# ones, so the named jobs grow a smaller forest with the same sampling,
+# feature and seed settings. The job entry point takes the size as a parameter.
+JOB_FOREST = ForestParams(num_trees=20, max_depth=12)
+
+
+def forest_inputs(spark: SparkSession, tables_dir: str, forest: ForestParams = JOB_FOREST):
+    inputs = load_inputs(spark, tables_dir)
+    inputs.config = inputs.config.with_forest(
+        num_trees=forest.num_trees, max_depth=forest.max_depth
+    )
+    return inputs
+
+
+def base_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest predictions for every series and hour of days 0-31, rounded."""
+    return forecast_stages(forest_inputs(spark, tables_dir), "forest", materialize=True).base
+
+
+def demand_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the forest on the training history; one row describing the model."""
+    inputs = forest_inputs(spark, tables_dir)
+    training = hist.training_history(inputs.keyed, inputs.cities, inputs.window)
+    work_dir(spark)
+    training = training.checkpoint(eager=True)
+    fitted = model.fit_demand_model(training, inputs.window, inputs.config.forest)
+    return model.describe_model(fitted, training)
+
+
+def demand_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R² of a forest fitted without the last week of history, on that week."""
+    inputs = forest_inputs(spark, tables_dir)
+    training = hist.training_history(inputs.keyed, inputs.cities, inputs.window)
+    work_dir(spark)
+    training = training.checkpoint(eager=True)
+    return model.holdout_score(training, inputs.window, inputs.config.forest)
+
+
+def demand_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job with the forest, appended to a new forecast table."""
+    config = SNAPSHOT.with_forest(max_depth=JOB_FOREST.max_depth)
+    return run_forecast(
+        spark,
+        table_path(tables_dir, ORDERS_TABLE),
+        table_path(tables_dir, CITIES_TABLE),
+        fresh_path(spark, "forecast"),
+        config.since,
+        config.as_of,
+        num_trees=JOB_FOREST.num_trees,
+        config=config,
+    )
+
+
+# Reports on orders and series.
+
+
+def unmapped_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branches with active orders but no city: forecast hourly only."""
+    inputs = load_inputs(spark, tables_dir)
+    return reports.unmapped_branches(inputs.keyed, inputs.cities)
+
+
+UNMAPPED_BRANCHES_SQL = (
+    BASE_SQL
+    + """
+SELECT branch_id, count(order_id) AS n_orders, min(ready_ts) AS first_ready_ts,
+       max(ready_ts) AS last_ready_ts
+FROM keyed
+WHERE branch_id NOT IN (SELECT branch_id FROM branch_cities WHERE city IS NOT NULL)
+GROUP BY 1
+"""
+)
+
+
+def conflicting_branch_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branches listed more than once in the city mapping."""
+    return reports.conflicting_branch_cities(load_inputs(spark, tables_dir).cities)
+
+
+CONFLICTING_BRANCH_CITIES_SQL = r"""
+SELECT branch_id, count(*) AS n_rows, count(DISTINCT city) AS n_cities,
+       count(DISTINCT lower(regexp_replace(city, '^\s+|\s+$', '', 'g'))) AS n_cities_folded,
+       coalesce(list_sort(list(DISTINCT city) FILTER (WHERE city IS NOT NULL)), [])
+         AS cities
+FROM branch_cities GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def duplicate_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids that occur more than once, each occurrence counted as an order."""
+    inputs = load_inputs(spark, tables_dir)
+    return reports.duplicate_order_ids(inputs.orders, inputs.config.since)
+
+
+DUPLICATE_ORDER_IDS_SQL = """
+SELECT order_id, count(*) AS n_rows, count(DISTINCT ready_ts) AS n_ready_ts,
+       count(*) FILTER (WHERE ready_ts >= TIMESTAMP '2025-01-06 00:00:00' AND cancel_ts IS NULL)
+         AS n_active
+FROM delivery_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def series_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last ready hour, orders and busy hours per branch and type."""
+    return reports.series_activity(load_inputs(spark, tables_dir).keyed)
+
+
+SERIES_ACTIVITY_SQL = (
+    BASE_SQL
+    + """
+SELECT branch_id, service_type_id, min(date_trunc('hour', ready_ts)) AS first_hour,
+       max(date_trunc('hour', ready_ts)) AS last_hour, count(order_id) AS n_orders,
+       count(DISTINCT date_trunc('hour', ready_ts)) AS n_hours
+FROM keyed GROUP BY 1, 2
+"""
+)
+
+
+def prebooked_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders ready after the training cut, per ready day and service type."""
+    inputs = load_inputs(spark, tables_dir)
+    return reports.prebooked_orders(inputs.keyed, inputs.window.cut_ts)
+
+
+PREBOOKED_ORDERS_SQL = (
+    BASE_SQL
+    + """
+SELECT CAST(k.ready_ts AS DATE) AS ready_date, k.service_type_id, count(*) AS n_rows,
+       count(k.order_id) AS n_orders
+FROM keyed k CROSS JOIN bounds b
+WHERE date_trunc('hour', k.ready_ts) > b.cut_ts GROUP BY 1, 2
+"""
+)
+
+
+def daily_city_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active orders per city, service type and ready day."""
+    inputs = load_inputs(spark, tables_dir)
+    return reports.daily_city_demand(inputs.keyed, inputs.cities)
+
+
+DAILY_CITY_DEMAND_SQL = (
+    BASE_SQL
+    + """
+SELECT c.city, k.service_type_id, CAST(k.ready_ts AS DATE) AS ready_date,
+       count(k.order_id) AS n_orders
+FROM keyed k JOIN branch_cities c ON k.branch_id = c.branch_id
+WHERE c.city IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
+
+
+def cancellation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of cancelled orders per branch and service type."""
+    inputs = load_inputs(spark, tables_dir)
+    return reports.cancellation_share(inputs.orders, inputs.config.since)
+
+
+CANCELLATION_SHARE_SQL = """
+SELECT branch_id, service_type_id, CAST(date_trunc('week', ready_ts) AS DATE) AS week_start,
+       count(*) AS n_orders, count(cancel_ts) AS n_cancelled,
+       count(cancel_ts) / count(*) AS cancel_share
+FROM delivery_orders
+WHERE ready_ts >= TIMESTAMP '2025-01-06 00:00:00' AND order_id IS NOT NULL
+  AND branch_id IS NOT NULL AND service_type_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def _training(inputs: Inputs) -> DataFrame:
+    return hist.training_history(inputs.keyed, inputs.cities, inputs.window)
+
+
+def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busiest hour of the day of each training series."""
+    return reports.peak_hours(_training(load_inputs(spark, tables_dir)))
+
+
+PEAK_HOURS_SQL = (
+    BASE_SQL
+    + """
+, by_hour AS (
+  SELECT branch_id, service_type_id, city, hour, avg(demand) AS mean_demand
+  FROM training GROUP BY 1, 2, 3, 4
+)
+SELECT branch_id, service_type_id, city, hour AS peak_hour, mean_demand
+FROM (SELECT *, row_number() OVER (PARTITION BY branch_id, service_type_id, city
+                                   ORDER BY mean_demand DESC, hour) AS rn FROM by_hour)
+WHERE rn = 1
+"""
+)
+
+
+def top_branches_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest branches of each city in the four weeks before the run."""
+    inputs = load_inputs(spark, tables_dir)
+    as_of = inputs.config.as_of
+    return reports.top_branches_by_city(
+        inputs.orders, inputs.cities, as_of - dt.timedelta(days=28), as_of
+    )
+
+
+TOP_BRANCHES_BY_CITY_SQL = """
+WITH counts AS (
+  SELECT branch_id, count(*) AS n_orders FROM delivery_orders
+  WHERE ready_ts >= TIMESTAMP '2026-05-18 00:00:00' AND ready_ts < TIMESTAMP '2026-06-15 00:00:00'
+    AND cancel_ts IS NULL AND order_id IS NOT NULL AND branch_id IS NOT NULL
+    AND service_type_id IS NOT NULL
+  GROUP BY 1
+),
+pairs AS (SELECT DISTINCT branch_id, city FROM branch_cities WHERE city IS NOT NULL),
+ranked AS (
+  SELECT p.city, CAST(row_number() OVER (PARTITION BY p.city ORDER BY c.n_orders DESC,
+                                         c.branch_id) AS INTEGER) AS rank,
+         c.branch_id, c.n_orders
+  FROM counts c JOIN pairs p ON p.branch_id = c.branch_id WHERE c.n_orders > 0
+)
+SELECT * FROM ranked WHERE rank <= 3
+"""
+
+
+def series_sparsity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours, zero hours and total demand of each training series."""
+    return reports.series_sparsity(_training(load_inputs(spark, tables_dir)))
+
+
+SERIES_SPARSITY_SQL = (
+    BASE_SQL
+    + """
+SELECT branch_id, service_type_id, city, count(*) AS n_hours,
+       count(*) FILTER (WHERE demand = 0) AS zero_hours,
+       count(*) FILTER (WHERE demand = 0) / count(*) AS zero_share,
+       CAST(sum(demand) AS BIGINT) AS total_demand
+FROM training GROUP BY 1, 2, 3
+"""
+)
+
+
+def approx_hourly_demand_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of hourly demand per series."""
+    return reports.hourly_demand_quantiles(_training(load_inputs(spark, tables_dir)))
+
+
+def approx_distinct_orders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct orders per city and day, exact pair count beside it."""
+    inputs = load_inputs(spark, tables_dir)
+    return reports.approx_distinct_orders_daily(inputs.keyed, inputs.cities)
+
+
+def late_entered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active orders entered after their ready hour had passed, per day."""
+    audit = load_orders_audit(spark, tables_dir)
+    since = SNAPSHOT.since
+    keyed = hist.keyed_orders(
+        audit.where((F.col("ready_ts") >= F.lit(since).cast("timestamp_ntz")) & F.col("cancel_ts").isNull())
+    )
+    return reports.late_entered_orders(keyed)
+
+
+LATE_ENTERED_ORDERS_SQL = """
+WITH k AS (
+  SELECT * FROM delivery_orders
+  WHERE ready_ts >= TIMESTAMP '2025-01-06 00:00:00' AND cancel_ts IS NULL
+    AND branch_id IS NOT NULL AND service_type_id IS NOT NULL
+)
+SELECT CAST(ready_ts AS DATE) AS ready_date, count(*) AS n_active,
+       count(*) FILTER (WHERE created_ts >= date_trunc('hour', ready_ts) + INTERVAL 1 HOUR)
+         AS n_late,
+       max(CAST(floor(epoch_us(created_ts - ready_ts) / 1000000.0) AS BIGINT))
+         FILTER (WHERE created_ts >= date_trunc('hour', ready_ts) + INTERVAL 1 HOUR)
+         AS max_delay_s
+FROM k GROUP BY 1
+"""
+
+
+def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the extract into a clean table and a quarantine with reasons.
+
+    Both tables are written; the quarantined rows are returned.
+    """
+    from hourwise.plans.quality import split_orders
+
+    orders = load_inputs(spark, tables_dir).orders
+    clean_path, quarantine_path = fresh_path(spark, "clean"), fresh_path(spark, "quarantine")
+    split_orders(orders, clean_path, quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+QUARANTINE_ORDERS_SQL = """
+SELECT order_id, ready_ts, branch_id, service_type_id, cancel_ts,
+       CASE WHEN order_id IS NULL THEN 'null_order_id'
+            WHEN ready_ts IS NULL THEN 'null_ready_ts'
+            WHEN branch_id IS NULL THEN 'null_branch_id'
+            ELSE 'null_service_type_id' END AS reason
+FROM delivery_orders
+WHERE order_id IS NULL OR ready_ts IS NULL OR branch_id IS NULL OR service_type_id IS NULL
+"""
+
+# The change feed.
+
+FEED_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY change_ts DESC, change_id DESC)
+      AS rn
+    FROM (SELECT DISTINCT * FROM order_feed WHERE change_ts <= {instant})
+  ) WHERE rn = 1
+),
+merged AS (
+  SELECT order_id, ready_ts, branch_id, service_type_id, cancel_ts FROM delivery_orders
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM latest)
+  UNION ALL
+  SELECT order_id, ready_ts, branch_id, service_type_id, cancel_ts FROM latest
+  WHERE op <> 'delete'
+)
+"""
+
+MERGED_SQL = FEED_SQL.format(instant="TIMESTAMP '9999-12-31 00:00:00'")
+
+
+def latest_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deciding (latest) change of every order in the feed."""
+    return cdc.latest_changes(load_feed(spark, tables_dir))
+
+
+LATEST_ORDER_CHANGES_SQL = (
+    MERGED_SQL
+    + """
+SELECT order_id, change_id, op, change_ts, ready_ts, branch_id, service_type_id, cancel_ts
+FROM latest
+"""
+)
+
+
+def merge_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current order table: the feed upserted into the snapshot, written out."""
+    from hourwise.plans.quality import write_merged_orders
+
+    orders = load_inputs(spark, tables_dir).orders
+    target = fresh_path(spark, "orders")
+    write_merged_orders(orders, load_feed(spark, tables_dir), target)
+    return read_orders(spark, target)
+
+
+MERGE_ORDER_FEED_SQL = MERGED_SQL + "SELECT * FROM merged"
+
+
+# The snapshot instant of the as-of query: midnight before the run date's eve.
+SNAPSHOT_INSTANT = dt.datetime(2026, 6, 14)
+
+
+def order_snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table as it stood at 2026-06-14 00:00."""
+    orders = load_inputs(spark, tables_dir).orders
+    return cdc.order_snapshot_as_of(orders, load_feed(spark, tables_dir), SNAPSHOT_INSTANT)
+
+
+ORDER_SNAPSHOT_AS_OF_SQL = (
+    FEED_SQL.format(instant="TIMESTAMP '2026-06-14 00:00:00'") + "SELECT * FROM merged"
+)
+
+
+def refreshed_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hourly counts refreshed with the change feed, read back."""
+    from hourwise.plans.quality import refresh_hourly_table
+
+    orders = load_inputs(spark, tables_dir).orders
+    feed = load_feed(spark, tables_dir)
+    stored = fresh_path(spark, "hourly")
+    cdc.hourly_count_table(orders, SNAPSHOT.since).write.parquet(stored)
+    refreshed = fresh_path(spark, "hourly")
+    refresh_hourly_table(spark, stored, orders, feed, refreshed, SNAPSHOT.since)
+    return spark.read.parquet(refreshed).select(*cdc.HOURLY_TABLE_KEYS, "demand")
+
+
+REFRESHED_HOURLY_DEMAND_SQL = (
+    MERGED_SQL
+    + """
+SELECT branch_id, service_type_id, date_trunc('hour', ready_ts) AS hour_ts,
+       count(order_id) AS demand
+FROM merged
+WHERE ready_ts >= TIMESTAMP '2025-01-06 00:00:00' AND cancel_ts IS NULL
+  AND branch_id IS NOT NULL AND service_type_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+)
