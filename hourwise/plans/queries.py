@@ -965,3 +965,45 @@ WHERE ready_ts >= TIMESTAMP '2025-01-06 00:00:00' AND cancel_ts IS NULL
 GROUP BY 1, 2, 3
 """
 )
+
+
+# Streams over the snapshot folder: the extract (or the feed) file is picked
+# out of the folder by name and read as a file stream until nothing is left.
+
+
+def hourly_demand_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts maintained by a stream over the order extract files."""
+    from hourwise.streaming.hourly_counts import current_hourly_counts, start_hourly_counts
+
+    target, checkpoint = fresh_path(spark, "hourly-stream"), fresh_path(spark, "checkpoint")
+    query = start_hourly_counts(
+        spark, tables_dir, target, checkpoint, SNAPSHOT.since, file_glob=f"{ORDERS_TABLE}.parquet"
+    )
+    query.awaitTermination()
+    return current_hourly_counts(spark, target)
+
+
+HOURLY_DEMAND_STREAM_SQL = """
+SELECT branch_id, service_type_id, date_trunc('hour', ready_ts) AS hour_ts,
+       count(order_id) AS demand
+FROM delivery_orders
+WHERE ready_ts >= TIMESTAMP '2025-01-06 00:00:00' AND cancel_ts IS NULL
+  AND branch_id IS NOT NULL AND service_type_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def feed_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table after a stream has applied the change feed files."""
+    from hourwise.plans.inputs import FEED_TABLE
+    from hourwise.streaming.feed_upsert import current_orders, start_feed_upsert
+
+    log_dir, checkpoint = fresh_path(spark, "change-log"), fresh_path(spark, "checkpoint")
+    query = start_feed_upsert(
+        spark, tables_dir, log_dir, checkpoint, file_glob=f"{FEED_TABLE}.parquet"
+    )
+    query.awaitTermination()
+    return current_orders(spark, load_inputs(spark, tables_dir).orders, log_dir)
+
+
+FEED_UPSERT_STREAM_SQL = MERGED_SQL + "SELECT * FROM merged"
