@@ -200,12 +200,20 @@ def service_type_array(types: tuple[int, ...]) -> Column:
     return F.array(*[F.lit(int(t)) for t in types]).cast("array<int>")
 
 
+def series_partitions(window: HistoryWindow, start: dt.datetime, end: dt.datetime, spark) -> int:
+    """Tasks for the grid of all series over ``start .. end``."""
+    n_hours = max(1, int((end - start).total_seconds() // 3600) + 1)
+    est = max(1, window.n_branches) * max(1, len(window.service_types)) * n_hours
+    return grid_partitions(spark, est)
+
+
+def by_series(df: DataFrame, parts: int) -> DataFrame:
+    """Hash-partition by series into ``parts`` tasks."""
+    return df.repartition(parts, *SERIES_KEYS)
+
+
 def expand_series(
-    pairs: DataFrame,
-    window: HistoryWindow,
-    start: dt.datetime,
-    end: dt.datetime,
-    extra_rows_hint: int = 1,
+    pairs: DataFrame, window: HistoryWindow, start: dt.datetime, end: dt.datetime
 ) -> DataFrame:
     """Every (branch, city) pair × every service type × every hour start..end.
 
@@ -213,14 +221,12 @@ def expand_series(
     hours are exploded, so the grid is generated in parallel where it lands
     and each task holds whole series.
     """
-    spark = pairs.sparkSession
-    n_hours = max(1, int((end - start).total_seconds() // 3600) + 1)
-    est = max(1, window.n_branches) * max(1, len(window.service_types)) * n_hours * extra_rows_hint
-    parts = grid_partitions(spark, est)
-    return (
-        pairs.withColumn("service_type_id", F.explode(service_type_array(window.service_types)))
-        .repartition(parts, "branch_id", "service_type_id", "city")
-        .withColumn("hour_ts", F.explode(hour_sequence(ntz(start), ntz(end))))
+    parts = series_partitions(window, start, end, pairs.sparkSession)
+    series = pairs.withColumn(
+        "service_type_id", F.explode(service_type_array(window.service_types))
+    )
+    return by_series(series, parts).withColumn(
+        "hour_ts", F.explode(hour_sequence(ntz(start), ntz(end)))
     )
 
 
@@ -247,7 +253,12 @@ def dense_hourly_demand(
     end = end or window.end_ts
     pairs = mapped_branches(series_branches(keyed, cities))
     grid = expand_series(pairs, window, window.start_ts, end)
-    demand = hourly_demand(keyed, cities).where(F.col("hour_ts") <= ntz(end))
+    parts = series_partitions(window, window.start_ts, end, keyed.sparkSession)
+    # The sparse counts follow the grid's series partitioning; with
+    # co-partitioning on a subset of the join keys allowed (see
+    # hourwise.session) the generated grid is joined where it was built and
+    # never shuffled.
+    demand = by_series(hourly_demand(keyed, cities).where(F.col("hour_ts") <= ntz(end)), parts)
     return densify(grid, demand)
 
 

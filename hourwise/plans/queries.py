@@ -1007,3 +1007,17 @@ def feed_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEED_UPSERT_STREAM_SQL = MERGED_SQL + "SELECT * FROM merged"
+
+
+def rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the whole forest forecast rerun at four past weekly run dates."""
+    from hourwise.plans.backtest import rolling_backtest as backtest
+    from hourwise.plans.backtest import weekly_run_dates
+
+    inputs = forest_inputs(spark, tables_dir)
+    return backtest(
+        load_orders_audit(spark, tables_dir),
+        inputs.cities,
+        inputs.config,
+        weekly_run_dates(inputs.config.as_of),
+    )

@@ -15,6 +15,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let a join on (series, hour) use inputs hash-partitioned by series
+    # alone, so the dense hourly grid is joined where it is generated.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Keep streaming aggregation state on local disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # All times are zone-less wall-clock values; pin the session zone anyway
     # so that zoned helpers never shift them.
     "spark.sql.session.timeZone": "UTC",
