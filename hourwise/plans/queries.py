@@ -34,7 +34,7 @@ from hourwise.plans.inputs import (
 )
 from hourwise.session import fresh_path, work_dir
 from hourwise.sources.tables import append_forecast as append_rows
-from hourwise.sources.tables import ORDER_SCHEMA, read_forecast, read_orders
+from hourwise.sources.tables import read_forecast, read_orders
 
 # Shared DuckDB building blocks: the snapshot's history start 2025-01-06 and
 # run date 2026-06-15 (so the training cut is at most 2026-06-14 23:00).
