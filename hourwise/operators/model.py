@@ -76,15 +76,12 @@ def fit_demand_model(
 ) -> PipelineModel:
     """Train one forest over every series of the training history.
 
-    Rows are put in a fixed order first: with a fixed seed MLlib's bootstrap
-    samples repeat only for the same partitioning and row order.
+    Rows are sorted within their partitions first: with a fixed seed MLlib's
+    bootstrap samples repeat only for the same partitioning and row order,
+    and a checkpointed training table keeps its partitioning between runs.
     """
-    spark = history.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        model_features(history)
-        .repartitionByRange(parts, "branch_id", "service_type_id", "city", "hour_ts")
-        .sortWithinPartitions("branch_id", "service_type_id", "city", "hour_ts")
+    rows = model_features(history).sortWithinPartitions(
+        "branch_id", "service_type_id", "city", "hour_ts"
     )
     return forest_pipeline(params, bins_for(window, params)).fit(rows)
 
