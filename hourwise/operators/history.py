@@ -28,6 +28,9 @@ from hourwise.functions.time import (
 
 ORDER_COLUMNS = ["order_id", "ready_ts", "branch_id", "service_type_id"]
 SERIES_KEYS = ["branch_id", "service_type_id", "city"]
+# Grids and everything joined to them are hash-partitioned by these keys, a
+# subset of every later join and grouping key, so the grids never move.
+PARTITION_KEYS = ["branch_id", "service_type_id"]
 HOURLY_KEYS = ["branch_id", "service_type_id", "city", "hour_ts"]
 CALENDAR_COLUMNS = ["iso_year", "iso_week", "weekday", "hour", "week_index"]
 HISTORY_COLUMNS = ["branch_id", "service_type_id", "city", "hour_ts", *CALENDAR_COLUMNS, "demand"]
@@ -200,16 +203,19 @@ def service_type_array(types: tuple[int, ...]) -> Column:
     return F.array(*[F.lit(int(t)) for t in types]).cast("array<int>")
 
 
-def series_partitions(window: HistoryWindow, start: dt.datetime, end: dt.datetime, spark) -> int:
-    """Tasks for the grid of all series over ``start .. end``."""
-    n_hours = max(1, int((end - start).total_seconds() // 3600) + 1)
-    est = max(1, window.n_branches) * max(1, len(window.service_types)) * n_hours
+def series_partitions(window: HistoryWindow, spark: SparkSession) -> int:
+    """Tasks for every grid of a run, sized by the history grid.
+
+    The same number is used for the history and the future grid, so the
+    tables derived from them stay co-partitioned.
+    """
+    est = max(1, window.n_branches) * max(1, len(window.service_types)) * window.n_hours()
     return grid_partitions(spark, est)
 
 
 def by_series(df: DataFrame, parts: int) -> DataFrame:
-    """Hash-partition by series into ``parts`` tasks."""
-    return df.repartition(parts, *SERIES_KEYS)
+    """Hash-partition by branch and service type into ``parts`` tasks."""
+    return df.repartition(parts, *PARTITION_KEYS)
 
 
 def expand_series(
@@ -221,7 +227,7 @@ def expand_series(
     hours are exploded, so the grid is generated in parallel where it lands
     and each task holds whole series.
     """
-    parts = series_partitions(window, start, end, pairs.sparkSession)
+    parts = series_partitions(window, pairs.sparkSession)
     series = pairs.withColumn(
         "service_type_id", F.explode(service_type_array(window.service_types))
     )
@@ -253,8 +259,8 @@ def dense_hourly_demand(
     end = end or window.end_ts
     pairs = mapped_branches(series_branches(keyed, cities))
     grid = expand_series(pairs, window, window.start_ts, end)
-    parts = series_partitions(window, window.start_ts, end, keyed.sparkSession)
-    # The sparse counts follow the grid's series partitioning; with
+    parts = series_partitions(window, keyed.sparkSession)
+    # The sparse counts follow the grid's partitioning; with
     # co-partitioning on a subset of the join keys allowed (see
     # hourwise.session) the generated grid is joined where it was built and
     # never shuffled.

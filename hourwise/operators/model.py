@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hourwise.config import ForestParams
 from hourwise.functions.time import round_half_even
 from hourwise.operators.calendar import FUTURE_COLUMNS
-from hourwise.operators.history import HistoryWindow
+from hourwise.operators.history import HistoryWindow, by_series
 
 FEATURES = ["branch_id", "service_type_id", "weekday", "hour", "week_index"]
 LABEL = "demand"
@@ -134,10 +134,19 @@ def slot_mean_profile(history: DataFrame) -> DataFrame:
     )
 
 
-def slot_mean_forecast(profile: DataFrame, grid: DataFrame) -> DataFrame:
-    """The future grid with demand = rounded slot mean, 0 where there is none."""
+def slot_mean_forecast(
+    profile: DataFrame, grid: DataFrame, parts: int | None = None
+) -> DataFrame:
+    """The future grid with demand = rounded slot mean, 0 where there is none.
+
+    With ``parts`` the profile is partitioned like the grid (by branch and
+    service type), so the grid is joined in place.
+    """
     keys = ["branch_id", "service_type_id", "weekday", "hour"]
-    return grid.join(profile.select(*keys, "mean_demand"), keys, "left").select(
+    profile = profile.select(*keys, "mean_demand")
+    if parts is not None:
+        profile = by_series(profile, parts)
+    return grid.join(profile, keys, "left").select(
         *FUTURE_COLUMNS,
         F.coalesce(round_half_even(F.col("mean_demand")), F.lit(0).cast("long")).alias("demand"),
     )

@@ -69,7 +69,8 @@ def base_forecast(inputs: Inputs, training: DataFrame, predictor: Predictor) ->
     """Demand of every series for every horizon hour, before any trend."""
     grid = cal.future_grid(inputs.keyed, inputs.cities, inputs.window, inputs.config)
     if predictor == "slot_mean":
-        return model.slot_mean_forecast(model.slot_mean_profile(training), grid)
+        parts = hist.series_partitions(inputs.window, inputs.spark)
+        return model.slot_mean_forecast(model.slot_mean_profile(training), grid, parts)
     fitted = model.fit_demand_model(training, inputs.window, inputs.config.forest)
     return model.predict_demand(fitted, grid)
 
