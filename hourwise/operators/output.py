@@ -35,6 +35,20 @@ PUBLISHED_COLUMNS = [
 ]
 
 
+# Largest growth table broadcast to the forecast rows; a row is about 60 bytes.
+GROWTH_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows.
+
+    Otherwise it is left to Spark's own join selection. The frame is persisted
+    first, so counting it does not compute it twice.
+    """
+    df = df.persist()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def day_offset(ts: Column, config: ForecastConfig) -> Column:
     """Days from the run date (day 0) to the day of ``ts``."""
     return F.datediff(F.to_date(ts), F.lit(config.as_of))

@@ -81,7 +81,8 @@ def forecast_stages(
     """Wire every stage of the job; nothing runs until an action.
 
     With ``materialize`` the training table and base forecast are
-    checkpointed (each is read by several stages).
+    checkpointed (each is read by several stages) and the growth table is
+    counted and broadcast when small.
     """
     config = inputs.config
     window = inputs.window
@@ -97,6 +98,10 @@ def forecast_stages(
     lines = trend.fit_city_trends(weekly)
     first_week, last_week = cal.horizon_week_range(window, config)
     growth = trend.trend_growth(lines, first_week, last_week)
+    if materialize:
+        # Cities × service types × horizon weeks: counted, then broadcast so
+        # the base forecast is not shuffled by city for the join.
+        growth = out.broadcast_if_small(growth, out.GROWTH_BROADCAST_ROWS)
     adjusted = out.adjusted_forecast(base, growth, config)
     hourly = out.hourly_forecast_rows(base, config)
     daily = out.daily_forecast(adjusted, config)
