@@ -59,10 +59,27 @@ def start_hourly_counts(
     return writer.start()
 
 
-def current_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The table's current state: for each group, its latest emitted count."""
+def latest_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Per group, the row of the latest batch that emitted it."""
     rows = spark.read.parquet(target)
     latest = rows.groupBy(*HOURLY_TABLE_KEYS).agg(
         F.max_by(F.struct("n_rows", "demand"), "batch_id").alias("c")
     )
-    return latest.select(*HOURLY_TABLE_KEYS, F.col("c.demand").cast("long").alias("demand"))
+    return latest.select(*HOURLY_TABLE_KEYS, "c.n_rows", "c.demand")
+
+
+def current_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The table's current state: for each group, its latest emitted count."""
+    return latest_rows(spark, target).select(
+        *HOURLY_TABLE_KEYS, F.col("demand").cast("long").alias("demand")
+    )
+
+
+def compact_hourly_counts(spark: SparkSession, target: str, new_target: str) -> None:
+    """Write the current state as one table, so readers stop scanning every batch.
+
+    The compacted table keeps the layout of a single batch (with the current
+    counts); a stream started on ``new_target`` with a fresh checkpoint would
+    restart counting, so compaction is for readers, not for the running stream.
+    """
+    latest_rows(spark, target).write.parquet(os.path.join(new_target, "batch_id=0"))

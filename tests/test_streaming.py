@@ -11,7 +11,11 @@ from hourwise.functions.time import floor_hour
 from hourwise.plans.inputs import SNAPSHOT, load_feed, load_inputs
 from hourwise.session import fresh_path
 from hourwise.streaming.feed_upsert import current_orders, start_feed_upsert
-from hourwise.streaming.hourly_counts import current_hourly_counts, start_hourly_counts
+from hourwise.streaming.hourly_counts import (
+    compact_hourly_counts,
+    current_hourly_counts,
+    start_hourly_counts,
+)
 from tests.oracle import rows_of_spark
 
 
@@ -44,6 +48,9 @@ def test_hourly_stream_restart(spark, sf0001):
         .agg(F.count("order_id").alias("demand"))
     )
     assert rows_of_spark(current_hourly_counts(spark, target)) == rows_of_spark(expected)
+    compacted = fresh_path(spark, "compacted")
+    compact_hourly_counts(spark, target, compacted)
+    assert rows_of_spark(current_hourly_counts(spark, compacted)) == rows_of_spark(expected)
 
 
 def test_feed_stream_matches_batch_merge(spark, sf0001):
