@@ -6,16 +6,37 @@ and returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import chat_examples, license_scan, quality_rules
+from hourwise.llm import chat_examples, language_id, license_scan, quality_rules, simhash_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its group of near duplicates by
+    the group's smallest id. Fingerprints of four-word runs link at up to 4 bits."""
+    groups = simhash_dedup.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, distance=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def is_held_out() -> Column:
+    """Every third document, by a checksum of its id, never trains a model."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from those not held out."""
+    docs = table(spark, tables_dir, "documents")
+    model = language_id.train(docs.where(~is_held_out()))
+    return docs.select("doc_id", is_held_out().alias("held_out"), language_id.identify(model, F.col("text")).alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score"
+    )
+
+
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document.
 
