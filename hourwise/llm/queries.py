@@ -9,13 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import chat_examples, language_id, license_scan, quality_rules, simhash_dedup
+from hourwise.llm import chat_examples, html_extraction, language_id, license_scan, quality_rules, simhash_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page, without what surrounds it."""
+    pages = table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", html_extraction.main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and its group of near duplicates by
     the group's smallest id. Fingerprints of four-word runs link at up to 4 bits."""
