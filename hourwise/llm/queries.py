@@ -6,10 +6,23 @@ and returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import chat_examples, html_extraction, language_id, license_scan, quality_rules, simhash_dedup
+from hourwise.llm import (
+    chat_examples,
+    hash_shards,
+    html_extraction,
+    language_id,
+    length_buckets,
+    license_scan,
+    quality_rules,
+    simhash_dedup,
+    unigram_tokens,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,6 +37,48 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def default_vocabulary() -> unigram_tokens.Vocabulary:
+    """The 32,000 pieces in the folder that TOKENIZER_DIR names."""
+    return unigram_tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ranked=True)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them restores the text."""
+    pieces = default_vocabulary()
+    docs = table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", "text", unigram_tokens.encode(F.col("text"), pieces).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"),
+        "ids",
+        unigram_tokens.decode(F.col("ids"), pieces).eqNullSafe(F.col("text")).alias("restored"),
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, none over 16 MiB of text."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return hash_shards.assign_shards(docs, limit=1 << 24).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), "shard", "shard_bytes")
+
+
+def word_count(text: str = "text") -> Column:
+    return F.size(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(quality_rules.WORD), F.lit(0)))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Padded batches of all documents, with words as tokens: one row for each
+    part of up to 2,048 words."""
+    return length_buckets.pack(table(spark, tables_dir, "documents"), word_count())
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner product
+    of components in 1024ths."""
+    vectors = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), vector_search.quantised("embedding", 1024).alias("vector"))
+    found = vector_search.top_k(vectors.where("id % 100 = 0"), vectors, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and its group of near duplicates by
     the group's smallest id. Fingerprints of four-word runs link at up to 4 bits."""

@@ -156,3 +156,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, text:
     return rows.join(known.join(smallest, "component").select("f", "component_id"), "f").select(
         F.col("id").alias(key), F.col("f").alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with only the smallest key of each group of near duplicates.
+
+    Keys should be unique: of equal rows one stays. Rows without a key cannot
+    stand for a group or be told apart, so they all stay.
+    """
+    groups = near_duplicates(docs, shingle, distance, text, key).where(F.col(key).isNotNull())
+    fate = groups.groupBy(key).agg((F.min("component_id") < F.col(key)).alias("copy"), (F.count("*") > 1).alias("repeated")).checkpoint()
+    kept = docs.join(fate.where("copy").select(key), key, "left_anti")
+    repeated = fate.where("repeated AND NOT copy").select(key)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, key, "left_anti").union(kept.join(repeated, key, "left_semi").dropDuplicates([key, text]))
