@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.llm import language_id, length_buckets, quality_rules, simhash_dedup
+from hourwise.llm.once import computed_once
 from hourwise.llm.queries import table, word_count
 from hourwise.session import fresh_path
 
@@ -21,7 +22,7 @@ LEAST_CERTAIN = 0.5
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a recognised language, learned from the labelled ones."""
     model = language_id.train(docs)
-    found = docs.select(F.struct("*").alias("row"), language_id.identify(model, F.col("text")).alias("p"))
+    found = computed_once(docs.select(F.struct("*").alias("row")), ["row"], [language_id.identify(model, F.col("row.text")).alias("p")])
     return found.where((F.col("p.lang") != language_id.UNKNOWN) & (F.col("p.score") >= LEAST_CERTAIN)).select("row.*")
 
 

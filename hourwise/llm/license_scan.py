@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourwise.llm.once import computed_once
+
 #: Runs of ASCII letters and digits and of any other characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -106,20 +108,15 @@ def scan(docs: DataFrame, templates: tuple[Template, ...], text: str = "text", k
 
     # Lower-casing beyond A-Z changes no word boundary and makes no template word.
     lowered = F.lower(F.coalesce(F.col(text), F.lit("")))
-    return (
+    found_rows = (
         docs.select(*ids, F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)).alias("_words"))
         .select(*ids, "_words", F.filter(F.transform(words, lambda w, i: F.when(w.isin(list(postings)), i)), lambda i: i.isNotNull()).alias("_hits"))
         .select(*ids, "_words", F.sort_array(F.flatten(F.transform(hits, place))).alias("_starts"))
         .select(*ids, "_words", F.transform(F.filter(starts, agree), compared).alias("_found"))
-        .select(
-            *ids,
-            F.size(words).cast("long").alias("n_words"),
-            F.transform(
-                F.filter(found, lambda m: m["key"] & (m["share"] >= m["least"])),
-                lambda m: F.struct(m["template"], m["start"], m["share"]),
-            ).alias("matches"),
-        )
     )
+    good = F.filter(found, lambda m: m["key"] & (m["share"] >= m["least"]))
+    matches = F.transform(good, lambda m: F.struct(m["template"], m["start"], m["share"]))
+    return computed_once(found_rows, list(keys), [F.size(words).cast("long").alias("n_words"), matches.alias("matches")])
 
 
 def labels_of(matches: Column, templates: tuple[Template, ...]) -> Column:

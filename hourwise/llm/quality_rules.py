@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourwise.llm.once import computed_once
+
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
 
@@ -89,11 +91,9 @@ def measure(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("doc_i
     starts = F.sort_array(F.transform(F.filter(p, lambda x, j: F.coalesce(twice(x, j), F.lit(False))), lambda x: x["i"]))
     s = F.col("_starts")
     covered = F.transform(s, lambda x, j: F.least(F.lit(WINDOW), F.coalesce(F.get(s, j + 1) - x, F.lit(WINDOW))))
-    return (
-        counted.select(*measures, pairs.alias("_pairs"))
-        .select(*measures, starts.alias("_starts"))
-        .select(*measures, F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long").alias("n_repeat_words"))
-    )
+    repeated = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long").alias("n_repeat_words")
+    found = counted.select(*measures, pairs.alias("_pairs")).select(*measures, starts.alias("_starts"))
+    return computed_once(found, list(keys), [*(F.col(c) for c in measures if c not in keys), repeated])
 
 
 def ledger(docs: DataFrame, text: str = "text", keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -78,3 +78,9 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert q.ledger(empty).count() == 0
     assert q.ablation(q.ledger(empty), q.BASE).count() == 0
+
+
+def test_a_filter_does_not_repeat_the_measuring(spark):
+    df = spark.createDataFrame([(1, "a b c d " * 500)], "doc_id long, text string")
+    plan = q.ledger(df).where("failed = 0").select("doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
