@@ -10,8 +10,10 @@ run is searched once per batch. All runs of a batch advance together.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -116,53 +118,51 @@ def best_pieces(runs: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarra
     """Piece ids of all runs, one after the other, and how many each run has."""
     n, length = len(runs), np.array([len(r) for r in runs], np.int64)
     width = int(length.max(initial=0))
-    text = np.frombuffer(b"".join(r.ljust(width, b"\0") for r in runs), np.uint8).reshape(n, width)
-    best = np.full((n, width + 1), -np.inf, np.float32)
-    best[:, 0] = 0
-    piece, back = np.zeros((n, width + 1), np.int32), np.zeros((n, width + 1), np.int32)
+    # By position first, as all runs are worked on at one position at a time.
+    text = np.ascontiguousarray(np.frombuffer(b"".join([r.ljust(width, b"\0") for r in runs]), np.uint8).reshape(n, width).T)
+    best = np.full((width + 1, n), -np.inf, np.float32)
+    best[0] = 0
+    piece, back = np.zeros((width + 1, n), np.int32), np.zeros((width + 1, n), np.int32)
     least = v.scores[v.trie.value[v.trie.value >= 0]].min(initial=0) - np.float32(UNKNOWN_PENALTY)
     for at in range(width):
-        (start,) = np.nonzero(best[:, at] > -np.inf)
-        start = start[length[start] > at]
+        (start,) = np.nonzero((best[at] > -np.inf) & (length > at))
         if not len(start):
             continue
-        char = CHAR_BYTES[text[start, at]]
+        char = CHAR_BYTES[text[at, start]]
         covered = np.zeros(n, bool)
-        row, state, one = start, np.zeros(len(start), np.int64), char
+        row, state, one = start, np.zeros(len(start), np.int32), char
         for end in range(at + 1, min(at + v.trie.longest, width) + 1):
-            inside = length[row] >= end
-            row, state, one = row[inside], state[inside], one[inside]
-            child = v.trie.base[state] + text[row, end - 1]
-            found = v.trie.check[child] == state
+            child = v.trie.base[state] + text[end - 1, row]
+            found = np.flatnonzero((v.trie.check[child] == state) & (length[row] >= end))
             row, state, one = row[found], child[found], one[found]
             if not len(row):
                 break
             value = v.trie.value[state]
-            hit = value >= 0
+            hit = np.flatnonzero(value >= 0)
             r, value = row[hit], value[hit]
             covered[r[one[hit] == end - at]] = True
-            score = best[r, at] + v.scores[value]
-            better = score > best[r, end]
+            score = best[at, r] + v.scores[value]
+            better = np.flatnonzero(score > best[end, r])
             r = r[better]
-            best[r, end], piece[r, end], back[r, end] = score[better], value[better], end - at
+            best[end, r], piece[end, r], back[end, r] = score[better], value[better], end - at
         bare = ~covered[start]
         r, end = start[bare], at + char[bare]
-        score = best[r, at] + least
-        better = score > best[r, end]
+        score = best[at, r] + least
+        better = score > best[end, r]
         r, end = r[better], end[better]
-        best[r, end], piece[r, end], back[r, end] = score[better], v.unknown, end - at
+        best[end, r], piece[end, r], back[end, r] = score[better], v.unknown, end - at
         if v.has_bytes:  # one step back for each byte of the character
             for k in range(int((end - at).max(initial=0))):
                 many = end - k > at
                 place = end[many] - k
-                piece[r[many], place], back[r[many], place] = v.byte_ids[text[r[many], place - 1]], 1
+                piece[place, r[many]], back[place, r[many]] = v.byte_ids[text[place - 1, r[many]]], 1
     rows, at, steps = np.arange(n), length.copy(), []
     while True:
         rows = rows[at[rows] > 0]
         if not len(rows):
             break
-        steps.append((rows, piece[rows, at[rows]]))
-        at[rows] -= back[rows, at[rows]]
+        steps.append((rows, piece[at[rows], rows]))
+        at[rows] -= back[at[rows], rows]
     count = np.bincount(np.concatenate([r for r, _ in steps]), minlength=n) if steps else np.zeros(n, np.int64)
     ends, ids = np.cumsum(count), np.zeros(count.sum(), np.int32)
     for k, (r, p) in enumerate(steps):
@@ -178,17 +178,18 @@ def encode_texts(texts: list[str], v: Vocabulary, cells: int = 1 << 21) -> list[
         own = RUN.findall(marked)
         runs += own
         sizes.append(len(own))
-    numbers: dict[str, int] = {}
-    codes = np.fromiter((numbers.setdefault(r, len(numbers)) for r in runs), np.int64, len(runs))
+    numbers: dict[str, int] = defaultdict(itertools.count().__next__)
+    codes = np.fromiter(map(numbers.__getitem__, runs), np.int64, len(runs))
     known = [r.encode("utf-8", "surrogateescape") for r in numbers]
-    order = sorted(range(len(known)), key=lambda i: len(known[i]))
+    lengths = np.fromiter(map(len, known), np.int64, len(known))
+    order = np.argsort(lengths, kind="stable")
     ids, count, where = [], np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
     done = first = 0
     while first < len(order):
         last = first + 1
-        while last < len(order) and (last + 1 - first) * len(known[order[last]]) <= cells:
-            last += 1
-        part = np.array(order[first:last])
+        while last < len(order) and (last + 1 - first) * lengths[order[last]] <= cells:
+            last = min(len(order), last + max(1, (last - first) // 8))
+        part = order[first:last]
         found, n = best_pieces([known[i] for i in part], v)
         ids.append(found)
         count[part], where[part] = n, done + np.cumsum(n) - n
