@@ -17,8 +17,7 @@ class ForestParams:
     The defaults describe the production model: 600 trees, each grown on an
     80% bootstrap sample, every feature considered at every split, no depth
     limit (MLlib's maximum depth of 30) and seed 5. ``max_bins`` of ``None``
-    means "enough bins for exact thresholds on every feature", capped by
-    ``max_bins_cap``.
+    means "enough bins for exact thresholds on every feature".
     """
 
     num_trees: int = 600
@@ -28,7 +27,6 @@ class ForestParams:
     min_instances_per_node: int = 1
     seed: int = 5
     max_bins: int | None = None
-    max_bins_cap: int = 4096
     max_memory_mb: int = 1024
     cache_node_ids: bool = True
     checkpoint_interval: int = 10

@@ -12,6 +12,8 @@ an exact, checkable stand-in for the forest with the same weekly shape.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -20,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.config import ForestParams
-from hourwise.functions.time import round_half_even
+from hourwise.functions.time import ntz, round_half_even
 from hourwise.operators.calendar import FUTURE_COLUMNS
 from hourwise.operators.history import HistoryWindow, by_series
 
 FEATURES = ["branch_id", "service_type_id", "weekday", "hour", "week_index"]
 LABEL = "demand"
+HOLDOUT_SCHEMA = "n_train BIGINT, n_test BIGINT, r2 DOUBLE"
 
 
 def model_features(df: DataFrame) -> DataFrame:
@@ -44,8 +47,7 @@ def bins_for(window: HistoryWindow, params: ForestParams) -> int:
     if params.max_bins is not None:
         return params.max_bins
     n_weeks = window.n_hours() // 168 + 2
-    need = max(32, n_weeks + 1, int(window.n_branches * 1.1) + 2, 25)
-    return min(params.max_bins_cap, need)
+    return max(32, n_weeks + 1, int(window.n_branches * 1.1) + 2)
 
 
 def forest_pipeline(params: ForestParams, max_bins: int) -> Pipeline:
@@ -109,19 +111,19 @@ def holdout_score(history: DataFrame, window: HistoryWindow, params: ForestParam
 
     One row: training and test row counts and R² of the unrounded predictions.
     """
+    spark = history.sparkSession
     last = history.agg(F.max("hour_ts").alias("last")).first()["last"]
-    cut = F.lit(last).cast("timestamp_ntz") - F.expr("INTERVAL 7 DAYS")
+    if last is None:
+        return spark.createDataFrame([(0, 0, None)], HOLDOUT_SCHEMA)
+    cut = ntz(last - dt.timedelta(days=7))
     train = history.where(F.col("hour_ts") <= cut)
     test = history.where(F.col("hour_ts") > cut)
     model = fit_demand_model(train, window, params)
     scored = model.transform(model_features(test))
     r2 = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
-    spark = history.sparkSession
     n_train, n_test = train.count(), test.count()
     value = r2.evaluate(scored) if n_test else None
-    return spark.createDataFrame(
-        [(n_train, n_test, value)], "n_train BIGINT, n_test BIGINT, r2 DOUBLE"
-    )
+    return spark.createDataFrame([(n_train, n_test, value)], HOLDOUT_SCHEMA)
 
 
 def slot_mean_profile(history: DataFrame) -> DataFrame:

@@ -150,10 +150,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
     parser.add_argument("--trees", type=int, default=600)
     parser.add_argument("--predictor", choices=["forest", "slot_mean"], default="forest")
+    parser.add_argument("--work-dir", help="shared folder for intermediate tables; else spark.checkpoint.dir")
     args = parser.parse_args(argv)
     from hourwise.session import build_session
 
-    spark = build_session()
+    spark = build_session(**({"spark.checkpoint.dir": args.work_dir} if args.work_dir else {}))
     run_forecast(
         spark,
         args.orders,

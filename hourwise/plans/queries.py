@@ -577,11 +577,8 @@ APPEND_FORECAST_SQL = (
 )
 
 
-# Forest size of the named forest jobs. The production default (ForestParams)
-# is 600 trees of depth 30; on one machine that takes close to an hour at the
-# smallest table size and its trees do not fit in driver memory at larger
-# ones, so the named jobs grow a smaller forest with the same sampling,
-# feature and seed settings. The job entry point takes the size as a parameter.
+# The size of the forest that the jobs below grow. Sampling, features and seed are
+# those of the production model, which ``run_forecast`` takes by default.
 JOB_FOREST = ForestParams(num_trees=20, max_depth=12)
 
 
@@ -593,8 +590,8 @@ def forest_inputs(spark: SparkSession, tables_dir: str, forest: ForestParams = J
     return inputs
 
 
-def base_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest predictions for every series and hour of days 0-31, rounded."""
+def sized_forest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of a forest of ``JOB_FOREST`` size for every series and hour of days 0-31, rounded."""
     return forecast_stages(forest_inputs(spark, tables_dir), "forest", materialize=True).base
 
 
@@ -608,7 +605,7 @@ def demand_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.describe_model(fitted, training)
 
 
-def demand_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sized_forest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R² of a forest fitted without the last week of history, on that week."""
     inputs = forest_inputs(spark, tables_dir)
     training = hist.training_history(inputs.keyed, inputs.cities, inputs.window)
@@ -617,7 +614,7 @@ def demand_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.holdout_score(training, inputs.window, inputs.config.forest)
 
 
-def demand_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sized_forest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job with the forest, appended to a new forecast table."""
     config = SNAPSHOT.with_forest(max_depth=JOB_FOREST.max_depth)
     return run_forecast(
@@ -943,15 +940,13 @@ ORDER_SNAPSHOT_AS_OF_SQL = (
 
 def refreshed_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored hourly counts refreshed with the change feed, read back."""
-    from hourwise.plans.quality import refresh_hourly_table
+    from hourwise.plans.quality import read_hourly_table, refresh_hourly_table, write_hourly_table
 
     orders = load_inputs(spark, tables_dir).orders
-    feed = load_feed(spark, tables_dir)
-    stored = fresh_path(spark, "hourly")
-    cdc.hourly_count_table(orders, SNAPSHOT.since).write.parquet(stored)
-    refreshed = fresh_path(spark, "hourly")
-    refresh_hourly_table(spark, stored, orders, feed, refreshed, SNAPSHOT.since)
-    return spark.read.parquet(refreshed).select(*cdc.HOURLY_TABLE_KEYS, "demand")
+    stored, refreshed = fresh_path(spark, "hourly"), fresh_path(spark, "hourly")
+    write_hourly_table(orders, stored, SNAPSHOT.since)
+    refresh_hourly_table(spark, stored, orders, load_feed(spark, tables_dir), refreshed, SNAPSHOT.since)
+    return read_hourly_table(spark, refreshed).select(*cdc.HOURLY_TABLE_KEYS, "demand")
 
 
 REFRESHED_HOURLY_DEMAND_SQL = (
@@ -971,16 +966,22 @@ GROUP BY 1, 2, 3
 # out of the folder by name and read as a file stream until nothing is left.
 
 
-def hourly_demand_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly counts maintained by a stream over the order extract files."""
-    from hourwise.streaming.hourly_counts import current_hourly_counts, start_hourly_counts
+def hourly_demand_stream_compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table of hourly counts, one version per day, that a stream over
+    the order extract files keeps."""
+    from hourwise.streaming.hourly_counts import start_hourly_counts
 
     target, checkpoint = fresh_path(spark, "hourly-stream"), fresh_path(spark, "checkpoint")
     query = start_hourly_counts(
         spark, tables_dir, target, checkpoint, SNAPSHOT.since, file_glob=f"{ORDERS_TABLE}.parquet"
     )
     query.awaitTermination()
-    return current_hourly_counts(spark, target)
+    return spark.read.parquet(target).select("day", *cdc.HOURLY_TABLE_KEYS, "demand")
+
+
+def hourly_demand_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts maintained by a stream over the order extract files."""
+    return hourly_demand_stream_compacted(spark, tables_dir).drop("day")
 
 
 HOURLY_DEMAND_STREAM_SQL = """
@@ -1006,6 +1007,11 @@ def feed_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_orders(spark, load_inputs(spark, tables_dir).orders, log_dir)
 
 
+HOURLY_DEMAND_STREAM_COMPACTED_SQL = (
+    f"SELECT CAST(hour_ts AS DATE) AS day, * FROM ({HOURLY_DEMAND_STREAM_SQL})"
+)
+
+
 FEED_UPSERT_STREAM_SQL = MERGED_SQL + "SELECT * FROM merged"
 
 

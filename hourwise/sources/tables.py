@@ -121,7 +121,8 @@ def read_orders_jdbc(
     Each of ``num_partitions`` tasks reads one slice of ``ready_ts`` between
     ``lower`` and ``upper``, so the source is scanned in parallel.
     """
-    df = spark.read.jdbc(
+    # Without the option Spark reads zone-less times as zoned ones.
+    df = spark.read.option("preferTimestampNTZ", "true").jdbc(
         url,
         table,
         column="ready_ts",
@@ -134,6 +135,19 @@ def read_orders_jdbc(
     return df.select(*ORDER_SCHEMA.fieldNames())
 
 
+def read_branch_cities_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """The branch-to-city mapping from a database; small, so one task reads it."""
+    df = spark.read.jdbc(url, table, properties=properties)
+    check_schema(df.schema, BRANCH_CITY_SCHEMA, table)
+    return df.select(*BRANCH_CITY_SCHEMA.fieldNames())
+
+
+def append_forecast_jdbc(forecast: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append a run's rows to a database table, one transaction per partition."""
+    check_schema(forecast.schema, FORECAST_SCHEMA, "forecast")
+    forecast.select(*FORECAST_SCHEMA.fieldNames()).write.mode("append").jdbc(url, table, properties=properties)
+
+
 def append_forecast(forecast: DataFrame, target: str) -> None:
     """Append a run's rows to the forecast table, partitioned by ``run_date``.
 

@@ -7,7 +7,8 @@ replayed batch overwrites itself and redelivered events collapse. The order
 table is the base snapshot with the log applied: the deciding event is taken
 over the whole log, so a late event older than one already applied never
 wins, and the result equals a batch merge of the full feed however the
-events were split into batches. ``compact`` folds the log into a new base.
+events were split into batches. ``compact`` folds the log into
+one event per order.
 """
 
 from __future__ import annotations
@@ -58,6 +59,10 @@ def current_orders(spark: SparkSession, base: DataFrame, log_dir: str) -> DataFr
     return merge_feed(base, latest_changes(read_change_log(spark, log_dir)))
 
 
-def compact(spark: SparkSession, base: DataFrame, log_dir: str, new_base: str) -> None:
-    """Write the current order table as a new base snapshot."""
-    current_orders(spark, base, log_dir).write.parquet(new_base)
+def compact(spark: SparkSession, log_dir: str, new_log: str) -> None:
+    """Write the log with only the deciding event of each order.
+
+    Its change time stays, deletes included, so that an older event that arrives
+    later still changes nothing. Use the new log with the same base snapshot.
+    """
+    latest_changes(read_change_log(spark, log_dir)).write.parquet(os.path.join(new_log, "batch_id=-1"))

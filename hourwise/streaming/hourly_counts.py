@@ -3,16 +3,16 @@
 The extract folder is read as a file stream with the declared order schema.
 A stateful aggregation keeps the running count of every (branch, service
 type, hour); there is no watermark, because a late row must still update its
-old hour. Each micro-batch emits the groups it changed (update mode) and
-``foreachBatch`` writes them under their batch id: a batch replayed after a
-restart overwrites its own output, so nothing is lost or counted twice. The
-current table is, per group, the row of the latest batch.
+old hour. Each micro-batch emits the groups it changed (update mode), and
+``foreachBatch`` rewrites the days they lie in. The table is partitioned by day
+and holds one row per group, so that readers need no further step. Counts are
+totals, not increments: a batch replayed after a restart writes the same days
+again and changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,11 @@ def start_hourly_counts(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        changed = batch.withColumn("day", F.to_date("hour_ts")).persist()
+        try:
+            replace_groups(spark, changed, target)
+        finally:
+            changed.unpersist()
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -59,27 +63,13 @@ def start_hourly_counts(
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, target: str) -> DataFrame:
-    """Per group, the row of the latest batch that emitted it."""
-    rows = spark.read.parquet(target)
-    latest = rows.groupBy(*HOURLY_TABLE_KEYS).agg(
-        F.max_by(F.struct("n_rows", "demand"), "batch_id").alias("c")
-    )
-    return latest.select(*HOURLY_TABLE_KEYS, "c.n_rows", "c.demand")
-
-
-def current_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The table's current state: for each group, its latest emitted count."""
-    return latest_rows(spark, target).select(
-        *HOURLY_TABLE_KEYS, F.col("demand").cast("long").alias("demand")
-    )
-
-
-def compact_hourly_counts(spark: SparkSession, target: str, new_target: str) -> None:
-    """Write the current state as one table, so readers stop scanning every batch.
-
-    The compacted table keeps the layout of a single batch (with the current
-    counts); a stream started on ``new_target`` with a fresh checkpoint would
-    restart counting, so compaction is for readers, not for the running stream.
-    """
-    latest_rows(spark, target).write.parquet(os.path.join(new_target, "batch_id=0"))
+def replace_groups(spark: SparkSession, changed: DataFrame, target: str) -> None:
+    """Put the changed groups in place of their old rows. Only their days are read
+    and rewritten; counts never fall, so no day is ever left without rows."""
+    if changed.isEmpty():
+        return
+    folder = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        same_days = spark.read.schema(changed.schema).parquet(target).join(changed.select("day").distinct(), "day", "left_semi")
+        changed = changed.unionByName(same_days.join(changed, HOURLY_TABLE_KEYS, "left_anti"))
+    changed.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)

@@ -1,13 +1,60 @@
 """Laws of the forest-based jobs, which have no exact expected values."""
 
+import os
+import time
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hourwise.config import ForestParams
+from hourwise.operators import model
 from hourwise.plans import queries
 
+SMALL = ForestParams(num_trees=5, max_depth=12, max_bins=64)
+
+
+def planted(spark, weeks=6):
+    """Made-up history: branch 1 has 9 orders every day at noon and branch 2 has 4
+    on each Monday hour; all other hours have none."""
+    hours = spark.range(weeks * 168).select(
+        (F.lit("2026-01-05").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_ts"),
+        ((F.col("id") / 24).cast("int") % 7 + 1).alias("weekday"),
+        (F.col("id") % 24).cast("int").alias("hour"),
+        (F.col("id") / 168).cast("int").alias("week_index"),
+    )
+    rows = hours.crossJoin(spark.createDataFrame([(1,), (2,)], "branch_id int"))
+    demand = F.when((F.col("branch_id") == 1) & (F.col("hour") == 12), 9).when((F.col("branch_id") == 2) & (F.col("weekday") == 1), 4).otherwise(0)
+    return rows.select("*", F.lit(1).alias("service_type_id"), F.lit("x").alias("city"), demand.alias("demand"))
+
+
+def test_forest_recovers_a_planted_pattern(spark):
+    history = planted(spark)
+    fitted = model.fit_demand_model(history, None, SMALL)
+    scored = fitted.transform(model.model_features(history))
+    worst = scored.agg(F.max(F.abs(F.col("prediction") - F.col("demand")))).first()[0]
+    assert worst < 0.5
+    row = model.describe_model(fitted, history).first()
+    assert row.n_train == 6 * 168 * 2 and row.num_trees == 5 and row.total_nodes > 5
+    assert row.importance_hour > 0.3 > row.importance_week_index
+
+
+def test_last_week_is_held_out_whatever_the_host_zone(spark):
+    """The session is in UTC; the host is not."""
+    before = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        row = model.holdout_score(planted(spark), None, SMALL).first()
+    finally:
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()
+    assert (row.n_train, row.n_test) == (5 * 168 * 2, 168 * 2)
+    assert row.r2 == pytest.approx(1, abs=0.05)
+
 
 def test_base_forecast_laws(spark, sf001):
-    base = queries.base_forecast(spark, sf001)
+    base = queries.sized_forest_forecast(spark, sf001)
     training = queries.training_history(spark, sf001)
     lo, hi = training.agg(F.min("demand"), F.max("demand")).first()
     stats = base.agg(F.min("demand"), F.max("demand")).first()
@@ -25,7 +72,7 @@ def test_base_forecast_laws(spark, sf001):
 
 
 def test_forecast_run_shape(spark, sf0001):
-    published = queries.demand_forecast_run(spark, sf0001)
+    published = queries.sized_forest_run(spark, sf0001)
     grid = queries.future_grid(spark, sf0001)
     pairs = grid.select("branch_id", "service_type_id", "city").distinct()
     n_series = pairs.count()
@@ -39,10 +86,9 @@ def test_forecast_run_shape(spark, sf0001):
 
 
 def test_holdout_shape(spark, sf0001):
-    row = queries.demand_model_holdout(spark, sf0001).first()
+    row = queries.sized_forest_holdout(spark, sf0001).first()
     training = queries.training_history(spark, sf0001)
     assert row["n_train"] + row["n_test"] == training.count()
     hours = training.select("hour_ts").distinct().count()
     series = training.select("branch_id", "service_type_id", "city").distinct().count()
     assert row["n_test"] == 168 * series and hours > 168
-    assert row["r2"] <= 1.0

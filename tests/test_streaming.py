@@ -10,12 +10,9 @@ from hourwise.operators import feed as cdc
 from hourwise.functions.time import floor_hour
 from hourwise.plans.inputs import SNAPSHOT, load_feed, load_inputs
 from hourwise.session import fresh_path
-from hourwise.streaming.feed_upsert import current_orders, start_feed_upsert
-from hourwise.streaming.hourly_counts import (
-    compact_hourly_counts,
-    current_hourly_counts,
-    start_hourly_counts,
-)
+from hourwise.plans.quality import read_hourly_table, refresh_hourly_table, write_hourly_table
+from hourwise.streaming.feed_upsert import compact, current_orders, start_feed_upsert
+from hourwise.streaming.hourly_counts import replace_groups, start_hourly_counts
 from tests.oracle import rows_of_spark
 
 
@@ -47,10 +44,13 @@ def test_hourly_stream_restart(spark, sf0001):
         .groupBy("branch_id", "service_type_id", floor_hour(F.col("ready_ts")).alias("hour_ts"))
         .agg(F.count("order_id").alias("demand"))
     )
-    assert rows_of_spark(current_hourly_counts(spark, target)) == rows_of_spark(expected)
-    compacted = fresh_path(spark, "compacted")
-    compact_hourly_counts(spark, target, compacted)
-    assert rows_of_spark(current_hourly_counts(spark, compacted)) == rows_of_spark(expected)
+    table = spark.read.parquet(target)
+    assert rows_of_spark(table.select(*cdc.HOURLY_TABLE_KEYS, "demand")) == rows_of_spark(expected)
+    # A batch delivered again writes what is there already.
+    replayed = table.where("branch_id = 100").limit(50).select("branch_id", "service_type_id", "hour_ts", "n_rows", "demand", "day")
+    replace_groups(spark, replayed.checkpoint(), target)
+    again = spark.read.parquet(target).select(*cdc.HOURLY_TABLE_KEYS, "demand")
+    assert rows_of_spark(again) == rows_of_spark(expected)
 
 
 def test_feed_stream_matches_batch_merge(spark, sf0001):
@@ -75,3 +75,34 @@ def test_merge_is_idempotent(spark, sf0001):
     once = cdc.merge_order_feed(orders, feed)
     twice = cdc.merge_order_feed(once, feed)
     assert rows_of_spark(once) == rows_of_spark(twice)
+
+
+FEED = "change_id long, order_id long, op string, change_ts string, ready_ts string, branch_id int, service_type_id int, cancel_ts string"
+
+
+def feed_of(spark, *events):
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("change_ts", "ready_ts", "cancel_ts")}
+    return spark.createDataFrame(list(events), FEED).withColumns(times)
+
+
+def test_an_older_event_loses_after_compaction(spark):
+    orders = feed_of(spark, (0, 1, "", None, "2026-01-01 10:00:00", 7, 1, None)).select(*cdc.ORDER_FIELDS)
+    newer = feed_of(spark, (5, 1, "update", "2026-01-05 00:00:00", "2026-01-09 12:00:00", 8, 1, None))
+    older = feed_of(spark, (3, 1, "update", "2026-01-03 00:00:00", "2026-01-09 13:00:00", 9, 1, None))
+    log, folded = fresh_path(spark, "log"), fresh_path(spark, "log")
+    newer.write.parquet(f"{log}/batch_id=0")
+    compact(spark, log, folded)
+    older.write.parquet(f"{folded}/batch_id=0")
+    assert [r.branch_id for r in current_orders(spark, orders, folded).collect()] == [8]
+
+
+def test_refreshing_twice_changes_nothing(spark, sf0001):
+    orders, feed = load_inputs(spark, sf0001).orders, load_feed(spark, sf0001)
+    early = feed.where("change_id % 3 = 0")
+    paths = [fresh_path(spark, "hourly") for _ in range(4)]
+    write_hourly_table(orders, paths[0], SNAPSHOT.since)
+    for old, new, part in zip(paths, paths[1:], (early, feed, feed)):
+        refresh_hourly_table(spark, old, orders, part, new, SNAPSHOT.since)
+    expected = cdc.hourly_count_table(cdc.merge_order_feed(orders, feed), SNAPSHOT.since)
+    for path in paths[2:]:
+        assert rows_of_spark(read_hourly_table(spark, path)) == rows_of_spark(expected.select(read_hourly_table(spark, path).columns))
