@@ -18,10 +18,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.config import ForestParams
+from hourwise.config import ForecastConfig, ForestParams
 from hourwise.functions.time import ntz, round_half_even
 from hourwise.operators.calendar import FUTURE_COLUMNS
 from hourwise.operators.history import HistoryWindow, by_series
@@ -88,10 +88,26 @@ def fit_demand_model(
     return forest_pipeline(params, bins_for(window, params)).fit(rows)
 
 
-def predict_demand(model: PipelineModel, grid: DataFrame) -> DataFrame:
-    """Score the grid; demand is the prediction rounded half to even."""
-    scored = model.transform(model_features(grid))
-    return scored.select(*FUTURE_COLUMNS, round_half_even(F.col("prediction")).alias("demand"))
+def predict_demand(model: PipelineModel, grid: DataFrame, last_week: Column) -> DataFrame:
+    """Score the grid; demand is the prediction rounded half to even.
+
+    No tree tells weeks after ``last_week``, the last one trained on, from it. So
+    each branch, service type, weekday and hour is scored once for all of them,
+    whatever the city, and joined to the grid.
+    """
+    slot = ["branch_id", "service_type_id", "weekday", "hour", "known_week"]
+    grid = grid.withColumn("known_week", F.least("week_index", last_week))
+    slots = grid.select(*slot).distinct().withColumn("week_index", F.col("known_week"))
+    scored = model.transform(model_features(slots)).select(*slot, round_half_even(F.col("prediction")).alias("demand"))
+    return grid.join(scored, slot).select(*FUTURE_COLUMNS, "demand")
+
+
+def last_week_forecast(history: DataFrame, grid: DataFrame, config: ForecastConfig) -> DataFrame:
+    """The grid with the demand of the seven days before the run date repeated;
+    0 where there was no such hour, as for branches without a city."""
+    keys = ["branch_id", "service_type_id", "city", "weekday", "hour"]
+    recent = history.where(F.col("hour_ts") >= ntz(config.day(-7))).select(*keys, "demand")
+    return grid.join(recent, keys, "left").select(*FUTURE_COLUMNS, F.coalesce("demand", F.lit(0).cast("long")).alias("demand"))
 
 
 def describe_model(fitted: PipelineModel, history: DataFrame) -> DataFrame:

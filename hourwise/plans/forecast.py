@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.config import ForecastConfig
+from hourwise.functions.time import ntz, week_index
 from hourwise.operators import calendar as cal
 from hourwise.operators import history as hist
 from hourwise.operators import model
@@ -46,7 +47,7 @@ from hourwise.sources.tables import (
     read_orders,
 )
 
-Predictor = Literal["forest", "slot_mean"]
+Predictor = Literal["forest", "slot_mean", "last_week"]
 
 
 @dataclass
@@ -71,25 +72,33 @@ def base_forecast(inputs: Inputs, training: DataFrame, predictor: Predictor) ->
     if predictor == "slot_mean":
         parts = hist.series_partitions(inputs.window, inputs.spark)
         return model.slot_mean_forecast(model.slot_mean_profile(training), grid, parts)
+    if predictor == "last_week":
+        return model.last_week_forecast(training, grid, inputs.config)
     fitted = model.fit_demand_model(training, inputs.window, inputs.config.forest)
-    return model.predict_demand(fitted, grid)
+    last_week = week_index(ntz(inputs.window.train_end_ts), ntz(inputs.window.start_ts))
+    return model.predict_demand(fitted, grid, last_week)
 
 
 def forecast_stages(
-    inputs: Inputs, predictor: Predictor = "forest", materialize: bool = False
+    inputs: Inputs,
+    predictor: Predictor = "forest",
+    materialize: bool = False,
+    training: DataFrame | None = None,
 ) -> ForecastStages:
     """Wire every stage of the job; nothing runs until an action.
 
     With ``materialize`` the training table and base forecast are
     checkpointed (each is read by several stages) and the growth table is
-    counted and broadcast when small.
+    counted and broadcast when small. ``training`` may hand over the training
+    table of an earlier call with the same inputs.
     """
     config = inputs.config
     window = inputs.window
-    training = hist.training_history(inputs.keyed, inputs.cities, window)
     if materialize:
         work_dir(inputs.spark)
-        training = training.checkpoint(eager=True)
+    if training is None:
+        training = hist.training_history(inputs.keyed, inputs.cities, window)
+        training = training.checkpoint(eager=True) if materialize else training
     base = base_forecast(inputs, training, predictor)
     if materialize:
         base = base.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import datetime as dt
+from dataclasses import replace
 
 from hourwise.operators import calendar as cal
 from hourwise.operators import feed as cdc
@@ -21,6 +22,7 @@ from hourwise.operators import model
 from hourwise.operators import reports
 from hourwise.operators import trend
 from hourwise.config import ForestParams
+from hourwise.plans import backtest
 from hourwise.plans.forecast import forecast_stages, run_forecast
 from hourwise.plans.inputs import (
     CITIES_TABLE,
@@ -997,14 +999,13 @@ GROUP BY 1, 2, 3
 def feed_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order table after a stream has applied the change feed files."""
     from hourwise.plans.inputs import FEED_TABLE
-    from hourwise.streaming.feed_upsert import current_orders, start_feed_upsert
+    from hourwise.streaming.feed_upsert import create_order_table, read_order_table, start_feed_upsert
 
-    log_dir, checkpoint = fresh_path(spark, "change-log"), fresh_path(spark, "checkpoint")
-    query = start_feed_upsert(
-        spark, tables_dir, log_dir, checkpoint, file_glob=f"{FEED_TABLE}.parquet"
-    )
+    table, checkpoint = fresh_path(spark, "order-table"), fresh_path(spark, "checkpoint")
+    create_order_table(load_inputs(spark, tables_dir).orders, table)
+    query = start_feed_upsert(spark, tables_dir, table, checkpoint, file_glob=f"{FEED_TABLE}.parquet")
     query.awaitTermination()
-    return current_orders(spark, load_inputs(spark, tables_dir).orders, log_dir)
+    return read_order_table(spark, table)
 
 
 HOURLY_DEMAND_STREAM_COMPACTED_SQL = (
@@ -1015,15 +1016,78 @@ HOURLY_DEMAND_STREAM_COMPACTED_SQL = (
 FEED_UPSERT_STREAM_SQL = MERGED_SQL + "SELECT * FROM merged"
 
 
+def past_runs(spark: SparkSession, tables_dir: str, first_weeks_back: int = 5, last_weeks_back: int = 2) -> backtest.Past:
+    """Weekly run dates before the snapshot, with a forest of ``JOB_FOREST`` size."""
+    config = SNAPSHOT.with_forest(num_trees=JOB_FOREST.num_trees, max_depth=JOB_FOREST.max_depth)
+    dates = backtest.weekly_run_dates(config.as_of, first_weeks_back, last_weeks_back)
+    return backtest.Past(load_orders_audit(spark, tables_dir), load_inputs(spark, tables_dir).cities, config, dates)
+
+
 def rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the whole forest forecast rerun at four past weekly run dates."""
-    from hourwise.plans.backtest import rolling_backtest as backtest
-    from hourwise.plans.backtest import weekly_run_dates
+    return backtest.rolling_backtest(past_runs(spark, tables_dir))
 
-    inputs = forest_inputs(spark, tables_dir)
-    return backtest(
-        load_orders_audit(spark, tables_dir),
-        inputs.cities,
-        inputs.config,
-        weekly_run_dates(inputs.config.as_of),
-    )
+
+def forecast_accuracy_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest error of the daily forecasts per city and service type, with and
+    without the weekly trend, to tell where the correction helps."""
+    return backtest.accuracy_by_city(past_runs(spark, tables_dir))
+
+
+def forecast_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest error of the forest beside that of the slot mean and of last week
+    repeated, to tell whether the forest earns its cost."""
+    return backtest.compare_baselines(past_runs(spark, tables_dir))
+
+
+def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the slot-mean forecast for one day changed over five weekly runs, read
+    from the history table that the runs were appended to."""
+    history = fresh_path(spark, "forecast-history")
+    backtest.append_past_runs(past_runs(spark, tables_dir, first_weeks_back=4, last_weeks_back=0), history)
+    return backtest.forecast_revisions(read_forecast(spark, history))
+
+
+def clean_branch_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city mapping with one row and one spelling per branch. Clear branches
+    are written to the clean mapping, the others to a quarantine; both are returned."""
+    from hourwise.plans.quality import split_branch_cities
+
+    clean, unclear = fresh_path(spark, "branch-cities"), fresh_path(spark, "unclear-branches")
+    split_branch_cities(load_inputs(spark, tables_dir).cities, clean, unclear)
+    return spark.read.parquet(clean).unionByName(spark.read.parquet(unclear))
+
+
+CLEAN_BRANCH_CITIES_SQL = r"""
+WITH trimmed AS (
+  SELECT branch_id, nullif(regexp_replace(city, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g'), '') AS spelling
+  FROM branch_cities
+),
+spellings AS (
+  SELECT lower(spelling) AS name, spelling, count(DISTINCT branch_id) AS n
+  FROM trimmed WHERE spelling IS NOT NULL GROUP BY ALL
+),
+common AS (
+  SELECT name, spelling FROM spellings
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, spelling) = 1
+),
+branches AS (
+  SELECT branch_id, count(DISTINCT lower(spelling)) AS n_cities, min(lower(spelling)) AS name
+  FROM trimmed GROUP BY 1
+)
+SELECT branch_id, CASE WHEN n_cities = 1 THEN spelling END AS city, n_cities,
+       CASE n_cities WHEN 1 THEN 'ok' WHEN 0 THEN 'no_city' ELSE 'conflict' END AS status
+FROM branches LEFT JOIN common USING (name)
+"""
+
+
+def sized_forest_night(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A whole night's work three days after the snapshot, in the middle of a week,
+    with a forest of ``JOB_FOREST`` size."""
+    from hourwise.plans.nightly import nightly_run
+
+    inputs = load_inputs(spark, tables_dir)
+    config = replace(SNAPSHOT, as_of=SNAPSHOT.day(3))
+    config = config.with_forest(num_trees=JOB_FOREST.num_trees, max_depth=JOB_FOREST.max_depth)
+    night, history = fresh_path(spark, "night"), fresh_path(spark, "forecast-history")
+    return nightly_run(spark, inputs.orders, load_feed(spark, tables_dir), inputs.cities, night, history, config)

@@ -57,6 +57,12 @@ def work_dir(spark: SparkSession) -> str:
     return base
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system that holds ``path``, and its path class."""
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    return as_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), as_path
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the scratch folder for one run."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")

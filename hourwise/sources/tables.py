@@ -7,9 +7,13 @@ are scanned, so Catalyst prunes every other column at the Parquet reader.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hourwise.session import file_system
+
 ORDER_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -152,17 +156,27 @@ def append_forecast(forecast: DataFrame, target: str) -> None:
     """Append a run's rows to the forecast table, partitioned by ``run_date``.
 
     The table is created on the first write. Earlier runs, including earlier
-    runs of the same date, are kept: a rerun adds a second set of rows. The
-    file committer publishes a task's files only when the job commits, so a
-    run stopped midway leaves no rows behind and can simply be rerun.
+    runs of the same date, are kept: a rerun adds a second set of rows. The rows
+    are written to a folder that readers ignore and published by renaming it, so
+    a run stopped midway leaves no rows behind and can simply be rerun.
     """
     check_schema(forecast.schema, FORECAST_SCHEMA, "forecast")
-    (
-        forecast.select(*FORECAST_SCHEMA.fieldNames())
-        .write.mode("append")
-        .partitionBy("run_date")
-        .parquet(target)
-    )
+    run = uuid.uuid4().hex
+    staged = f"{target}/_staged/{run}"
+    forecast.select(*FORECAST_SCHEMA.fieldNames()).write.partitionBy("run_date").parquet(staged)
+    publish_run(forecast.sparkSession, staged, target, run)
+
+
+def publish_run(spark: SparkSession, staged: str, target: str, run: str) -> None:
+    """Move the written rows of each run date (a run has one) into the table."""
+    files, as_path = file_system(spark, staged)
+    for folder in files.listStatus(as_path(staged)):
+        if folder.isDirectory():
+            partition = as_path(target, folder.getPath().getName())
+            files.mkdirs(partition)
+            if not files.rename(folder.getPath(), as_path(partition, run)):
+                raise OSError(f"could not publish {folder.getPath()}")
+    files.delete(as_path(staged), True)
 
 
 def read_forecast(spark: SparkSession, target: str) -> DataFrame:

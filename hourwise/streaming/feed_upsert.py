@@ -1,47 +1,64 @@
-"""Applying the order change feed to the order table as a stream.
-
-The feed folder is read as a file stream with the declared feed schema. Each
-micro-batch is reduced to the deciding event per order (latest change time,
-then change id) and written under its batch id into a change log, so a
-replayed batch overwrites itself and redelivered events collapse. The order
-table is the base snapshot with the log applied: the deciding event is taken
-over the whole log, so a late event older than one already applied never
-wins, and the result equals a batch merge of the full feed however the
-events were split into batches. ``compact`` folds the log into
-one event per order.
+"""Keeping an order table current while its change feed arrives as a stream.
+
+The table is a folder with three parts, each partitioned by ranges of order id:
+``base`` holds the orders before any change, ``changes`` the deciding event per
+order of each micro-batch, and ``orders`` the current orders, for readers. A batch
+rebuilds the ranges it touches in ``orders`` from the other two. The deciding
+event is taken over all batches, so late and redelivered events change nothing,
+and a batch repeated after a restart writes the same rows again.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourwise.operators.feed import latest_changes, merge_feed
-from hourwise.sources.tables import FEED_SCHEMA
+from hourwise.sources.tables import FEED_SCHEMA, ORDER_SCHEMA
+
+IDS_PER_RANGE = 1 << 20
+
+
+def id_range(ids_per_range: int) -> Column:
+    """Number of the range that an order id lies in, -1 without an id."""
+    return F.coalesce(F.floor(F.col("order_id") / ids_per_range), F.lit(-1)).cast("long").alias("id_range")
+
+
+def create_order_table(orders: DataFrame, table: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Start a table from an order extract. Orders grow by id, so that changes,
+    mostly of recent orders, touch few ranges."""
+    ranged = orders.select(*ORDER_SCHEMA.fieldNames(), id_range(ids_per_range))
+    ranged.repartition("id_range").write.partitionBy("id_range").parquet(f"{table}/base")
+    base = orders.sparkSession.read.parquet(f"{table}/base")
+    base.repartition("id_range").write.partitionBy("id_range").parquet(f"{table}/orders")
+
+
+def read_order_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current orders."""
+    return spark.read.schema(ORDER_SCHEMA).parquet(f"{table}/orders").select(*ORDER_SCHEMA.fieldNames())
 
 
 def start_feed_upsert(
     spark: SparkSession,
     source_dir: str,
-    log_dir: str,
+    table: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
-    """Start applying the feed in ``source_dir`` to the change log ``log_dir``."""
+    """Start applying the feed in ``source_dir`` to ``table``, which
+    ``create_order_table`` made with the same ``ids_per_range``."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest_changes(batch).write.mode("overwrite").parquet(
-            os.path.join(log_dir, f"batch_id={batch_id}")
-        )
+        apply_batch(spark, batch, batch_id, table, ids_per_range)
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -50,19 +67,41 @@ def start_feed_upsert(
     return writer.start()
 
 
-def read_change_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(log_dir)
-
-
-def current_orders(spark: SparkSession, base: DataFrame, log_dir: str) -> DataFrame:
-    """The order table now: the base snapshot with every logged change applied."""
-    return merge_feed(base, latest_changes(read_change_log(spark, log_dir)))
-
-
-def compact(spark: SparkSession, log_dir: str, new_log: str) -> None:
-    """Write the log with only the deciding event of each order.
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Log one batch of events and rebuild the ranges of the orders it names."""
+    log = f"{table}/changes/batch_id={batch_id}"
+    events = latest_changes(batch).select("*", id_range(ids_per_range))
+    events.repartition("id_range").write.mode("overwrite").partitionBy("id_range").parquet(log)
+    # One number per range, so that the reads below skip all other ranges.
+    touched = [r.id_range for r in spark.read.schema(events.schema).parquet(log).select("id_range").distinct().collect()]
+    if not touched:
+        return
+    within = F.col("id_range").isin(touched)
+    base = spark.read.parquet(f"{table}/base").where(within)
+    changes = spark.read.schema(events.schema).parquet(f"{table}/changes").where(within)
+    current = merge_feed(base, latest_changes(changes)).select("*", id_range(ids_per_range)).persist()
+    try:
+        current.repartition("id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "id_range"
+        ).parquet(f"{table}/orders")
+        filled = {r.id_range for r in current.select("id_range").distinct().collect()}
+        for emptied in set(touched) - filled:  # all of its orders were deleted
+            current.drop("id_range").limit(0).write.mode("overwrite").parquet(f"{table}/orders/id_range={emptied}")
+    finally:
+        current.unpersist()
+
+
+def compact(spark: SparkSession, table: str, new_table: str) -> None:
+    """Copy a table whose stream is stopped, with one logged event per order.
 
     Its change time stays, deletes included, so that an older event that arrives
-    later still changes nothing. Use the new log with the same base snapshot.
+    later still changes nothing. The stream goes on with the copy.
     """
-    latest_changes(read_change_log(spark, log_dir)).write.parquet(os.path.join(new_log, "batch_id=-1"))
+    changes = spark.read.parquet(f"{table}/changes")
+    folded = latest_changes(changes).join(changes.select("order_id", "id_range").distinct(), "order_id")
+    for part, rows in (
+        ("base", spark.read.parquet(f"{table}/base")),
+        ("changes/batch_id=-1", folded),
+        ("orders", spark.read.parquet(f"{table}/orders")),
+    ):
+        rows.repartition("id_range").write.partitionBy("id_range").parquet(f"{new_table}/{part}")

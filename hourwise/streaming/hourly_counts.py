@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourwise.operators.feed import HOURLY_TABLE_KEYS, counted
 from hourwise.functions.time import floor_hour
 from hourwise.sources.tables import ORDER_SCHEMA
+from hourwise.streaming.partitions import exists, replace_partitions
 
 
 def start_hourly_counts(
@@ -48,7 +49,7 @@ def start_hourly_counts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("day", F.to_date("hour_ts")).persist()
         try:
-            replace_groups(spark, changed, target)
+            replace_groups(spark, changed, target, batch_id)
         finally:
             changed.unpersist()
 
@@ -63,13 +64,16 @@ def start_hourly_counts(
     return writer.start()
 
 
-def replace_groups(spark: SparkSession, changed: DataFrame, target: str) -> None:
+def replace_groups(spark: SparkSession, changed: DataFrame, target: str, batch_id: int) -> None:
     """Put the changed groups in place of their old rows. Only their days are read
     and rewritten; counts never fall, so no day is ever left without rows."""
-    if changed.isEmpty():
-        return
-    folder = spark._jvm.org.apache.hadoop.fs.Path(target)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        same_days = spark.read.schema(changed.schema).parquet(target).join(changed.select("day").distinct(), "day", "left_semi")
-        changed = changed.unionByName(same_days.join(changed, HOURLY_TABLE_KEYS, "left_anti"))
-    changed.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
+
+    def rows() -> DataFrame:
+        if not exists(spark, target):
+            return changed
+        days = [r.day for r in changed.select("day").distinct().collect()]
+        stored = spark.read.schema(changed.schema).parquet(target).where(F.col("day").isin(days))
+        return changed.unionByName(stored.join(changed, HOURLY_TABLE_KEYS, "left_anti"))
+
+    if not changed.isEmpty():
+        replace_partitions(spark, target, "day", batch_id, rows)

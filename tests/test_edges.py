@@ -12,6 +12,7 @@ from hourwise.operators import output as out
 from hourwise.operators import trend
 from hourwise.plans.inputs import Inputs
 from hourwise.session import fresh_path
+from hourwise.sources import tables
 from hourwise.sources.tables import (
     BRANCH_CITY_SCHEMA,
     ORDER_SCHEMA,
@@ -189,6 +190,22 @@ def test_append_twice_keeps_both(spark):
     assert read_forecast(spark, target).count() == 2
 
 
+def test_a_run_stopped_before_publishing_leaves_no_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, 1, "daily", dt.date(2020, 10, 13), None, 5, dt.date(2020, 10, 1))], tables.FORECAST_SCHEMA)
+    target = fresh_path(spark, "append-test")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "publish_run", stop)
+        with pytest.raises(KeyboardInterrupt):
+            append_forecast(rows, target)
+    assert read_forecast(spark, target).count() == 0
+    append_forecast(rows, target)
+    assert read_forecast(spark, target).collect() == rows.collect()
+
+
 def test_declared_schema_is_enforced(spark):
     path = fresh_path(spark, "bad-orders")
     spark.createDataFrame(

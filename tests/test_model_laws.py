@@ -39,6 +39,17 @@ def test_forest_recovers_a_planted_pattern(spark):
     assert row.importance_hour > 0.3 > row.importance_week_index
 
 
+def test_scoring_each_slot_once_gives_every_hour_its_prediction(spark):
+    history = planted(spark)
+    fitted = model.fit_demand_model(history, None, SMALL)
+    grid = planted(spark, weeks=9).withColumns({"iso_year": F.lit(2026), "iso_week": F.col("week_index")}).drop("demand")
+    keys = ["branch_id", "hour_ts"]
+    each = fitted.transform(model.model_features(grid)).select(*keys, F.bround("prediction").cast("long").alias("expected"))
+    scored = model.predict_demand(fitted, grid, F.lit(5))
+    assert scored.count() == grid.count()
+    assert scored.join(each, keys).where("demand != expected").count() == 0
+
+
 def test_last_week_is_held_out_whatever_the_host_zone(spark):
     """The session is in UTC; the host is not."""
     before = os.environ.get("TZ")

@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourwise.operators import feed as cdc
@@ -11,7 +12,7 @@ from hourwise.functions.time import floor_hour
 from hourwise.plans.inputs import SNAPSHOT, load_feed, load_inputs
 from hourwise.session import fresh_path
 from hourwise.plans.quality import read_hourly_table, refresh_hourly_table, write_hourly_table
-from hourwise.streaming.feed_upsert import compact, current_orders, start_feed_upsert
+from hourwise.streaming.feed_upsert import apply_batch, compact, create_order_table, read_order_table, start_feed_upsert
 from hourwise.streaming.hourly_counts import replace_groups, start_hourly_counts
 from tests.oracle import rows_of_spark
 
@@ -48,7 +49,7 @@ def test_hourly_stream_restart(spark, sf0001):
     assert rows_of_spark(table.select(*cdc.HOURLY_TABLE_KEYS, "demand")) == rows_of_spark(expected)
     # A batch delivered again writes what is there already.
     replayed = table.where("branch_id = 100").limit(50).select("branch_id", "service_type_id", "hour_ts", "n_rows", "demand", "day")
-    replace_groups(spark, replayed.checkpoint(), target)
+    replace_groups(spark, replayed.checkpoint(), target, 99)
     again = spark.read.parquet(target).select(*cdc.HOURLY_TABLE_KEYS, "demand")
     assert rows_of_spark(again) == rows_of_spark(expected)
 
@@ -59,14 +60,17 @@ def test_feed_stream_matches_batch_merge(spark, sf0001):
     # Late and redelivered events: files arrive in an order unrelated to change time.
     shuffled = feed.orderBy(F.rand(7))
     files = split_into_files(shuffled, 5, fresh_path(spark, "staging"))
-    source, log, ckpt = (fresh_path(spark, n) for n in ("src", "log", "ckpt"))
+    source, table, ckpt = (fresh_path(spark, n) for n in ("src", "table", "ckpt"))
+    create_order_table(orders, table, ids_per_range=2000)
     deliver(files[3:], source)
-    start_feed_upsert(spark, source, log, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_feed_upsert(spark, source, table, ckpt, max_files_per_trigger=1, ids_per_range=2000).awaitTermination()
     deliver(files[:3] + files[:1], source)
-    start_feed_upsert(spark, source, log, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_feed_upsert(spark, source, table, ckpt, max_files_per_trigger=2, ids_per_range=2000).awaitTermination()
 
-    got = current_orders(spark, orders, log)
-    assert rows_of_spark(got) == rows_of_spark(cdc.merge_order_feed(orders, feed))
+    expected = rows_of_spark(cdc.merge_order_feed(orders, feed))
+    assert rows_of_spark(read_order_table(spark, table)) == expected
+    apply_batch(spark, feed.where("change_id % 7 = 0"), 1000, table, ids_per_range=2000)
+    assert rows_of_spark(read_order_table(spark, table)) == expected
 
 
 def test_merge_is_idempotent(spark, sf0001):
@@ -86,14 +90,46 @@ def feed_of(spark, *events):
 
 
 def test_an_older_event_loses_after_compaction(spark):
-    orders = feed_of(spark, (0, 1, "", None, "2026-01-01 10:00:00", 7, 1, None)).select(*cdc.ORDER_FIELDS)
+    rows = [(0, i, "", None, "2026-01-01 10:00:00", 7, 1, None) for i in (1, 1, 12, None)]
+    orders = feed_of(spark, *rows).select(*cdc.ORDER_FIELDS)
     newer = feed_of(spark, (5, 1, "update", "2026-01-05 00:00:00", "2026-01-09 12:00:00", 8, 1, None))
     older = feed_of(spark, (3, 1, "update", "2026-01-03 00:00:00", "2026-01-09 13:00:00", 9, 1, None))
-    log, folded = fresh_path(spark, "log"), fresh_path(spark, "log")
-    newer.write.parquet(f"{log}/batch_id=0")
-    compact(spark, log, folded)
-    older.write.parquet(f"{folded}/batch_id=0")
-    assert [r.branch_id for r in current_orders(spark, orders, folded).collect()] == [8]
+    deleted = feed_of(spark, (6, 12, "delete", "2026-01-05 00:00:00", None, None, None, None))
+    table, folded = fresh_path(spark, "table"), fresh_path(spark, "table")
+    create_order_table(orders, table, ids_per_range=10)
+    apply_batch(spark, newer, 0, table, ids_per_range=10)
+    apply_batch(spark, deleted, 1, table, ids_per_range=10)  # leaves its range empty
+    compact(spark, table, folded)
+    apply_batch(spark, older, 2, folded, ids_per_range=10)
+    for path in (table, folded):
+        found = {(r.order_id, r.branch_id) for r in read_order_table(spark, path).collect()}
+        assert found == {(1, 8), (None, 7)}
+
+
+def test_a_batch_lost_while_it_replaces_days_can_be_repeated(spark, monkeypatch):
+    def counts(*rows):
+        df = spark.createDataFrame(list(rows), "branch_id int, service_type_id int, hour_ts string, n_rows long, demand long")
+        return df.withColumn("hour_ts", F.col("hour_ts").cast("timestamp_ntz")).withColumn("day", F.to_date("hour_ts"))
+
+    target = fresh_path(spark, "hours")
+    old = counts((1, 1, "2026-01-05 10:00:00", 5, 5), (2, 1, "2026-01-05 10:00:00", 3, 3))
+    new = counts((1, 1, "2026-01-05 10:00:00", 6, 6))
+    replace_groups(spark, old, target, 0)
+
+    class Lost(Exception):
+        pass
+
+    def stop(*_):
+        raise Lost
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "partitionBy", stop)
+        try:
+            replace_groups(spark, new, target, 1)
+        except Lost:
+            shutil.rmtree(os.path.join(target, "day=2026-01-05"))  # as if half way through
+    replace_groups(spark, new, target, 1)
+    assert {(r.branch_id, r.demand) for r in spark.read.parquet(target).collect()} == {(1, 6), (2, 3)}
 
 
 def test_refreshing_twice_changes_nothing(spark, sf0001):
