@@ -44,15 +44,8 @@ def default_vocabulary() -> unigram_tokens.Vocabulary:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores the text."""
-    pieces = default_vocabulary()
-    docs = table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", "text", unigram_tokens.encode(F.col("text"), pieces).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"),
-        "ids",
-        unigram_tokens.decode(F.col("ids"), pieces).eqNullSafe(F.col("text")).alias("restored"),
-    )
+    encoded = unigram_tokens.encode_table(table(spark, tables_dir, "documents"), default_vocabulary())
+    return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids", "restored")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,12 +14,14 @@ import itertools
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -33,6 +35,8 @@ UNKNOWN_PENALTY = 10
 RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
 #: Characters encoded at a time.
 BATCH_CHARS = 1 << 22
+#: Bytes of text encoded at a time by ``encode_table``.
+TABLE_BYTES = 1 << 20
 
 
 class Trie:
@@ -217,6 +221,32 @@ def encode(text: Column, v: Vocabulary) -> Column:
     return ids(text)
 
 
+def encode_table(docs: DataFrame, v: Vocabulary, text: str = "text", keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The keys, ``ids`` as ``encode`` gives them, and ``restored``: whether decoding
+    them gives the text back, which a null text counts as.
+
+    Texts are read and their ids handed on a few at a time, so that a task's memory
+    does not depend on how many rows Spark sends it at once.
+    """
+    rows = docs.select(*(F.col(k) for k in keys), F.col(text).alias("_text"), F.lit(None).cast("array<int>").alias("ids"), F.lit(None).cast("boolean").alias("restored"))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = pc.fill_null(pc.binary_length(batch.column(len(keys))), 0).to_numpy(zero_copy_only=False)
+            ends = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // TABLE_BYTES, append=-1)) + 1
+            for start, end in zip([0, *ends], ends):
+                part = batch.slice(start, end - start)
+                texts = part.column(len(keys)).to_pylist()
+                ids = encode_texts([t or "" for t in texts], v)
+                restored = [t is None or decode_ids(i, v) == t for t, i in zip(texts, ids)]
+                starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                missing = pa.array([t is None for t in texts])
+                lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)), mask=missing)
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keys)], lists, pa.array(restored)], [*keys, "ids", "restored"])
+
+    return rows.mapInArrow(encoded, rows.drop("_text").schema)
+
+
 def decode(ids: Column, v: Vocabulary) -> Column:
     """The text that ``encode`` had; null for null."""
 

@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from hourwise.llm import unigram_tokens as ut
@@ -51,6 +52,21 @@ def test_decoding_restores_every_text(spark, sf001, odd):
         assert all(r.restored for r in rows)
 
 
+def test_tables_and_columns_encode_alike(spark, monkeypatch):
+    """Made-up rows with a null text, repeats, and columns named as the results are."""
+    monkeypatch.setattr(ut, "TABLE_BYTES", 16)
+    v = ut.read_vocabulary(source(), ranked=True)
+    texts = [None, *ODD, "one two", "one two"]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id LONG, text STRING, ids STRING, restored STRING")
+    rows = ut.encode_table(docs, v).orderBy("doc_id").collect()
+    assert [r.doc_id for r in rows] == list(range(len(texts))) and all(r.restored for r in rows)
+    ids = ut.encode(F.col("text"), v)
+    columns = docs.select("doc_id", ids.alias("ids"), ut.decode(ids, v).alias("text")).orderBy("doc_id").collect()
+    assert [r.ids for r in columns] == [r.ids for r in rows] and rows[0].ids is None
+    assert [r.text for r in columns] == texts
+    assert ut.encode_table(docs.limit(0), v).collect() == []
+
+
 def test_small_batches_give_the_same_ids(monkeypatch):
     v = ut.read_vocabulary(source(), ranked=True)
     texts = [*ODD, "one two", "one two"]
