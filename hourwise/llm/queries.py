@@ -134,22 +134,36 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations and digest what is read back from the output: all
-    turns, and the text that is trainable in the examples."""
+    """Format conversations, write out their examples, and digest what is read
+    back: all turns, the examples' trainable text and their characters."""
     formatted = chat_examples.format_conversations(conversations)
     role_and_text = lambda t: F.concat(*(c for part in chat_examples.read_turn(t) for c in (part, F.lit("\n"))))
-    replies = F.transform("examples", lambda e: chat_examples.read_turn(F.get("turns", e["reply"]))[1])
-    return formatted.select(
+    turns = formatted.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(F.transform("turns", role_and_text), "").alias("_all"),
-        F.array_join(replies, "").alias("_loss"),
-        F.length(F.array_join("turns", "")).cast("long").alias("formatted_chars"),
-    ).select(
+        F.sha2(F.array_join(F.transform("turns", role_and_text), ""), 256).alias("turns_sha256"),
+    )
+    examples = chat_examples.example_texts(formatted).select(
         "conv_id",
-        "n_turns",
-        F.sha2("_all", 256).alias("turns_sha256"),
-        F.length("_loss").cast("long").alias("loss_chars"),
-        F.sha2("_loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.struct("example", chat_examples.unescape(F.col("reply")).alias("text")).alias("reply"),
+        F.length(F.concat("context", "reply", "closing")).alias("n_chars"),
+    )
+    # A conversation without examples still has its row of turns.
+    return (
+        turns.unionByName(examples, allowMissingColumns=True)
+        .groupBy("conv_id")
+        .agg(
+            F.max("n_turns").alias("n_turns"),
+            F.max("turns_sha256").alias("turns_sha256"),
+            F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("_loss"),
+            F.coalesce(F.sum("n_chars"), F.lit(0)).alias("formatted_chars"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            "turns_sha256",
+            F.length("_loss").cast("long").alias("loss_chars"),
+            F.sha2("_loss", 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
     )

@@ -59,5 +59,15 @@ def test_each_assistant_turn_is_an_example_with_all_turns_before_it(spark):
     assert not any(conv == 3 for conv, _ in rows)
 
 
+def test_formatted_length_counts_the_context_of_every_example(spark):
+    # Made-up turns: two replies, so the first two turns are written twice.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "bc"), (1, 2, "user", "d"), (1, 3, "assistant", "e"), (1, 4, "user", "f"), (2, 0, "user", "g")]
+    turn = lambda role, text: f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>"
+    first = turn("user", "a") + turn("assistant", "bc")
+    second = first + turn("user", "d") + turn("assistant", "e")
+    got = {r.conv_id: r.formatted_chars for r in conversation_digests(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: len(first) + len(second), 2: 0}
+
+
 def test_empty_table(spark):
     assert conversation_digests(spark.createDataFrame([], SCHEMA)).count() == 0
