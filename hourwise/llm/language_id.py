@@ -21,6 +21,10 @@ ORDER = 2
 SYMBOLS = 64
 #: Positions scored at once, which bounds a task's memory for texts of any length.
 SLICE = 1 << 19
+#: Languages whose code lengths are laid out at once, 2 MiB each.
+GROUP = 16
+#: Code lengths of texts (texts x languages) held at once.
+CELLS = 1 << 22
 
 
 def _symbols() -> np.ndarray:
@@ -75,10 +79,21 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return -np.log2(p).ravel()
 
 
+@dataclass(frozen=True)
+class SeenGrams:
+    """Code lengths of any number of languages, kept as the grams that each has
+    seen and how often. A slice lays out those of the languages in it."""
+
+    seen: tuple[tuple[np.ndarray, np.ndarray], ...]
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        return np.stack([code_lengths(np.bincount(gram, n, SYMBOLS ** (ORDER + 1))) for gram, n in self.seen[part]])
+
+
 @dataclass(frozen=True)
 class Model:
     languages: tuple[str, ...]
-    bits: np.ndarray  # languages x grams
+    bits: np.ndarray | SeenGrams  # languages x grams
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Code length of every text (rows) under every language (columns)."""
@@ -88,30 +103,29 @@ class Model:
         # Edges cut the joined texts into gap, text, gap, text and so on.
         edges = np.stack([ends - lengths, ends], 1).ravel()
         sums = np.zeros((len(edges) + 1, len(self.languages)))
-        for start in range(ORDER, len(joined), SLICE):
-            stop = min(start + SLICE, len(joined))
-            grams = _grams(joined, start, stop)
-            first, last = np.searchsorted(edges, start, "right"), np.searchsorted(edges, stop, "left")
-            cuts = np.concatenate([[start], edges[first:last]]) - start
-            filled = np.diff(cuts, append=stop - start) > 0
-            for k, bits in enumerate(self.bits):
-                sums[first : last + 1, k] += np.add.reduceat(bits[grams], cuts) * filled
+        for group in range(0, len(self.languages), GROUP):
+            tables = self.bits[group : group + GROUP]
+            for start in range(ORDER, len(joined), SLICE):
+                stop = min(start + SLICE, len(joined))
+                grams = _grams(joined, start, stop)
+                first, last = np.searchsorted(edges, start, "right"), np.searchsorted(edges, stop, "left")
+                cuts = np.concatenate([[start], edges[first:last]]) - start
+                filled = np.diff(cuts, append=stop - start) > 0
+                for k, bits in enumerate(tables, group):
+                    sums[first : last + 1, k] += np.add.reduceat(bits[grams], cuts) * filled
         return sums[1::2]
 
 
-def train(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 1000, most: int = 100) -> Model:
-    """Fit on about ``sample`` texts of each of the ``most`` frequent languages.
+def train(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 1000) -> Model:
+    """Fit on about ``sample`` texts of every language.
 
     Documents are drawn by a hash of their text, so the same table gives the same
     model. Rows without text or language are ignored. Only symbol counts, whose
-    number the alphabet bounds, reach the driver.
+    number the alphabet bounds for each language, reach the driver.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()}
-    if not sizes:
-        return Model((), np.zeros((0, SYMBOLS ** (ORDER + 1))))
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, sample / n)))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    shares = known.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
+    drawn = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,13 +134,9 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", sampl
                 (gram,) = counts.nonzero()
                 yield pd.DataFrame({"lang": lang, "gram": gram, "n": counts[gram]})
 
-    totals = drawn.mapInPandas(counted, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    languages = tuple(sorted(sizes))
-    bits = []
-    for lang in languages:
-        own = totals[totals["lang"] == lang]
-        bits.append(code_lengths(np.bincount(own["gram"], own["n"], SYMBOLS ** (ORDER + 1))))
-    return Model(languages, np.stack(bits))
+    totals = drawn.mapInPandas(counted, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    seen = {lang: (own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in totals.toArrow().to_pandas().groupby("lang")}
+    return Model(tuple(sorted(seen)), SeenGrams(tuple(seen[lang] for lang in sorted(seen))))
 
 
 def identify(model: Model, text: Column) -> Column:
@@ -139,10 +149,12 @@ def identify(model: Model, text: Column) -> Column:
     def best(texts: pd.Series) -> pd.DataFrame:
         known = texts.map(lambda t: t is not None and any(map(str.isalpha, t))).to_numpy(bool) & bool(model.languages)
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        if known.any():
-            bits = model.score([t.encode() for t in texts[known]])
-            lang[known] = np.array(model.languages, object)[bits.argmin(1)]
-            score[known] = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
+        places, most = np.flatnonzero(known), max(CELLS // max(len(model.languages), 1), 1)
+        for first in range(0, len(places), most):
+            part = places[first : first + most]
+            bits = model.score([t.encode() for t in texts.iloc[part]])
+            lang[part] = np.array(model.languages, object)[bits.argmin(1)]
+            score[part] = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
         return pd.DataFrame({"lang": lang, "score": score})
 
     return best(text)
