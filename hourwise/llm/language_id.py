@@ -117,15 +117,16 @@ class Model:
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = 1000) -> Model:
-    """Fit on about ``sample`` texts of every language.
+    """Fit on about ``sample`` different texts of every language.
 
     Documents are drawn by a hash of their text, so the same table gives the same
-    model. Rows without text or language are ignored. Only symbol counts, whose
-    number the alphabet bounds for each language, reach the driver.
+    model, and copies of a text count once. Rows without text or language are
+    ignored. Only symbol counts, whose number the alphabet bounds for each
+    language, reach the driver.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    shares = known.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
-    drawn = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text")
+    shares = known.groupBy("lang").agg((F.lit(sample) / F.approx_count_distinct("text")).alias("share"))
+    drawn = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text").distinct()
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
