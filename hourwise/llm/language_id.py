@@ -18,25 +18,26 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 ORDER = 2
-SYMBOLS = 64
+SYMBOLS = 128
 #: Positions scored at once, which bounds a task's memory for texts of any length.
 SLICE = 1 << 19
-#: Languages whose code lengths are laid out at once, 2 MiB each.
-GROUP = 16
+#: Languages whose code lengths are laid out at once, 16 MiB each.
+GROUP = 4
 #: Code lengths of texts (texts x languages) held at once.
 CELLS = 1 << 22
 
 
 def _symbols() -> np.ndarray:
     """Symbol of each byte. Letters fold to lower case; so do accented Latin
-    letters, as a continuation byte keeps only its low five bits."""
+    letters, as a continuation byte keeps only its low five bits. Lead bytes stay
+    apart, as they tell scripts and, within one, rows of letters."""
     table = np.full(256, 28, np.uint8)  # ASCII punctuation and control characters
     for c in range(26):
         table[[65 + c, 97 + c]] = c
     table[[9, 10, 11, 12, 13, 32]] = 26
     table[48:58] = 27
     table[0x80:0xC0] = 32 + np.arange(64) % 32
-    table[0xC0:0xE0], table[0xE0:0xF0], table[0xF0:] = 29, 30, 31
+    table[0xC0:] = 64 + np.arange(64)
     return table
 
 
