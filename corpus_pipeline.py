@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.llm import language_id, length_buckets, quality_rules, simhash_dedup
+from hourwise.llm import language_id, length_buckets, quality_rules, simhash_dedup, unigram_tokens
 from hourwise.llm.once import computed_once
-from hourwise.llm.queries import table, word_count
+from hourwise.llm.queries import default_vocabulary, table
 from hourwise.session import fresh_path
 
 #: A text is in no known language if no language is likelier than all others together.
@@ -38,8 +38,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Padded batches of what is left, with words as tokens."""
-    return length_buckets.pack(docs, word_count())
+    """Padded batches of the tokens of what is left."""
+    return length_buckets.pack(docs, unigram_tokens.count_pieces(F.col("text"), default_vocabulary()))
 
 
 STAGES = [

@@ -54,14 +54,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hash_shards.assign_shards(docs, limit=1 << 24).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), "shard", "shard_bytes")
 
 
-def word_count(text: str = "text") -> Column:
-    return F.size(F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(quality_rules.WORD), F.lit(0)))
-
-
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Padded batches of all documents, with words as tokens: one row for each
-    part of up to 2,048 words."""
-    return length_buckets.pack(table(spark, tables_dir, "documents"), word_count())
+    """Padded batches of all documents: one row for each part of up to 2,048 tokens."""
+    return length_buckets.pack(table(spark, tables_dir, "documents"), unigram_tokens.count_pieces(F.col("text"), default_vocabulary()))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -221,6 +221,16 @@ def encode(text: Column, v: Vocabulary) -> Column:
     return ids(text)
 
 
+def count_pieces(text: Column, v: Vocabulary) -> Column:
+    """How many piece ids ``encode`` gives each text; null for null."""
+
+    @F.pandas_udf("long")
+    def n(texts: pd.Series) -> pd.Series:
+        return _in_batches(texts, lambda batch: list(map(len, encode_texts(batch, v))))
+
+    return n(text)
+
+
 def encode_table(docs: DataFrame, v: Vocabulary, text: str = "text", keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The keys, ``ids`` as ``encode`` gives them, and ``restored``: whether decoding
     them gives the text back, which a null text counts as.

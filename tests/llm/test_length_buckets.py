@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hourwise.llm import length_buckets as lb
-from hourwise.llm.queries import packed_documents, table
+from hourwise.llm.queries import default_vocabulary, document_tokens, packed_documents, table
+from hourwise.llm.unigram_tokens import encode_texts
 
 
 def padding(counts, limits):
@@ -42,11 +43,19 @@ def check(rows, lengths, most, budget):
 
 def test_documents_are_packed_whole(spark, sf001, odd):
     for folder in (sf001, odd):
-        docs = table(spark, folder, "documents").collect()
-        lengths = {r.doc_id: len((r.text or "").encode().split()) for r in docs}
+        lengths = {r.doc_id: r.n_tokens for r in document_tokens(spark, folder).select("doc_id", "n_tokens").collect()}
         check(packed_documents(spark, folder).collect(), lengths, 2048, 1 << 16)
 
 
+def test_a_text_without_spaces_fills_as_many_parts_as_its_tokens(spark, tmp_path):
+    text = "0123456789" * 1000
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    (ids,) = encode_texts([text], default_vocabulary())
+    rows = packed_documents(spark, str(tmp_path)).collect()
+    assert len(ids) > 2048 and sum(r.n_tokens for r in rows if r.doc_id == 1) == len(ids)
+    check(rows, {1: len(ids), 2: 0}, 2048, 1 << 16)
+
+
 def test_groups_share_one_numbering(spark):
     df = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 23).alias("n"), F.lit(1).alias("batch"))
     rows = lb.pack(df, F.col("n"), most=10, buckets=3, budget=64, group_rows=100).collect()
