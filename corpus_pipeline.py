@@ -1,7 +1,7 @@
 """Turns raw documents into batches for training a language model.
 
-Documents in no known language go, then those of poor quality, then all but one
-of each group of near duplicates; the rest is packed into padded batches. Each
+Documents whose language cannot be told go, then those of poor quality, then all
+but one of each group of near duplicates; the rest is packed into padded batches. Each
 stage is written to the shared work folder, so a lost run can resume from there.
 """
 
@@ -15,12 +15,17 @@ from hourwise.llm.once import computed_once
 from hourwise.llm.queries import default_vocabulary, table
 from hourwise.session import fresh_path
 
-#: A text is in no known language if no language is likelier than all others together.
+#: A text's language cannot be told if none is likelier than all others together.
 LEAST_CERTAIN = 0.5
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognised language, learned from the labelled ones."""
+    """Documents with letters that fit one of the labelled languages best.
+
+    Those that go have no text or no letters, or are so short that two languages
+    fit alike. A text in a language without labelled documents stays, as it counts
+    as the most similar one that has some.
+    """
     model = language_id.train(docs)
     found = computed_once(docs.select(F.struct("*").alias("row")), ["row"], [language_id.identify(model, F.col("row.text")).alias("p")])
     return found.where((F.col("p.lang") != language_id.UNKNOWN) & (F.col("p.score") >= LEAST_CERTAIN)).select("row.*")
