@@ -38,14 +38,14 @@ PHRASES = (
 )
 
 NOTICES = (
-    Template("apache", "licensed under the apache license version", "apache license", 0.5),
+    Template("apache", "licensed under the apache license version", "apache license", 0.3),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms", 0.8),
     Template("cc-by-nc", "cc by nc", "cc by nc"),
     Template("cc-by-sa", "cc by sa", "cc by sa"),
     Template("lgpl", "gnu lesser general public license", "lesser general public license", 0.8),
     Template("mit", "released under the mit license", "mit license", 0.4),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person", 0.8),
-    Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license", 0.5),
+    Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license", 0.3),
 )
 
 

@@ -57,3 +57,9 @@ def test_odd_texts(spark, tmp_path):
 def test_rare_words_come_from_the_key_phrase():
     for t, chosen in zip(ls.NOTICES, ls.rare_words(ls.NOTICES), strict=True):
         assert all(w in t.key.split() and t.text.split()[i] == w for w, i in chosen)
+
+
+def test_short_forms_of_a_notice_count(spark, tmp_path):
+    texts = ["Apache License 2.0", "Licensed under the Mozilla Public License", "Mozilla Public License"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.labels for r in licence_notices(spark, str(tmp_path)).collect()} == {0: "apache", 1: "mpl", 2: "mpl"}
