@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourwise.llm import (
     chat_examples,
+    conversation_repair,
     hash_shards,
     html_extraction,
     language_id,
@@ -20,6 +21,7 @@ from hourwise.llm import (
     license_scan,
     quality_rules,
     simhash_dedup,
+    token_alignment,
     unigram_tokens,
     vector_search,
 )
@@ -48,6 +50,19 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids", "restored")
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in two vocabularies in the folder that TOKENIZER_DIR
+    names, grouped where both end together, and how common its linked ids are.
+
+    A group ends with one link, so there are as many groups as links.
+    """
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align(table(spark, tables_dir, "documents"), token_alignment.read_vocabularies(*files))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")))
+    return counted.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, none over 16 MiB of text."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -162,3 +177,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
             "formatted_chars",
         )
     )
+
+
+def repaired_conversations(conversations: DataFrame, present: Column | None = None) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired turns of each conversation."""
+    written = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    repaired = conversation_repair.repair(conversations, present)
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(written, "\n"), 256)).drop("turns")
