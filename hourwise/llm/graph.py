@@ -50,3 +50,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = _star(_star(links, larger=True), larger=False).checkpoint()
     ends = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(ends)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """``rows.join(totals, key)`` for totals with one row per key and ``size``, how
+    many of the rows have it.
+
+    Keys that over a thousandth of the rows have, of which there are fewer than a
+    thousand, are sent to every task. Only the others are shuffled, so that no key
+    makes one task large. Both tables are read twice and should be stored.
+    """
+    least = (totals.agg(F.sum("size")).first()[0] or 0) / 1000
+    common = F.broadcast(totals.where(F.col("size") > least))
+    rare = rows.join(common, key, "left_anti").join(totals.where(F.col("size") <= least), key)
+    return rows.join(common, key).unionByName(rare)

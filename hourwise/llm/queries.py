@@ -23,6 +23,7 @@ from hourwise.llm import (
     simhash_dedup,
     token_alignment,
     unigram_tokens,
+    vector_dedup,
     vector_search,
 )
 
@@ -82,6 +83,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, group and representative of all vectors by a cosine of 0.95 or more."""
+    return vector_dedup.near_duplicates(table(spark, tables_dir, "embeddings"), similarity=0.95)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and its group of near duplicates by
     the group's smallest id. Fingerprints of four-word runs link at up to 4 bits."""
