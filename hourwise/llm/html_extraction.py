@@ -31,10 +31,12 @@ ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "option": "option"
 HOLDERS = frozenset("ul ol dl menu table select".split())
 SECTIONS = frozenset("article aside footer form header main nav section".split())
 
-#: Comments, elements whose content is never shown as text, tags, declarations.
+#: Comments, drawings without content, elements whose content is never shown as
+#: text, tags, declarations.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|template|iframe|noscript|svg)\b(?:[^>"'<]|"[^"<]*"|'[^'<]*')*+>.*?(?:</\1\s*>|\Z)
+      | <svg(?=[\s/])(?:[^>"'<]|"[^"<]*"|'[^'<]*')*+(?<=/)>
+      | <(script|style|title|textarea|template|iframe|noscript|svg)(?=[\s/>])(?:[^>"'<]|"[^"<]*"|'[^'<]*')*+>.*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][a-z0-9:-]*)((?:[^>"'<]|"[^"<]*"|'[^'<]*')*+>|[^>]*>?)
       | <[!?/][^>]*>?""",
     re.S | re.I | re.X,

@@ -73,3 +73,12 @@ def test_every_page_is_returned(spark, odd, tmp_path):
         assert r.url == p.url and r.n_chars == len(r.text) and (p.html is not None or r.text == "")
     spark.createDataFrame([], "page_id long, url string, html string, text string").write.parquet(f"{tmp_path}/pages.parquet")
     assert page_texts(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("mark", ["<svg/>", '<svg class="a/b" />', "<svg><title>x</title></svg>", "<svg-icon></svg-icon>", "<title-bar>", "<svg-icon/>"])
+def test_drawings_and_custom_elements_do_not_hide_what_follows(mark):
+    """A made-up page with one such element in the middle of its article."""
+    long = "This sentence belongs to the article and tells a whole story. " * 3
+    page = f"<html><body><nav><a href='/'>Home</a></nav><article><h1>Title of it</h1><p>{long}</p>{mark}<p>Second {long}</p></article></body></html>"
+    text = hx.fit().extract([page])[0]
+    assert text.split("\n")[-1] == f"Second {long}".strip()
