@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hourwise.llm.graph import components, connected_components
+from hourwise.llm.graph import components, connected_components, join_totals
 from hourwise.session import work_dir
 
 SEED = 42
@@ -140,6 +140,19 @@ def fingerprint_links(distinct: DataFrame, distance: int, members: int = 1 << 18
     return tries.groupBy(task.alias("task")).applyInPandas(walk, "u long, v long")
 
 
+def _groups(docs: DataFrame, shingle: int, distance: int, text: str, key: str) -> DataFrame:
+    """``id``, ``f``ingerprint, ``component`` (its smallest fingerprint) and
+    ``component_id`` (its smallest id) of every row."""
+    work_dir(docs.sparkSession)
+    rows = docs.select(F.col(key).alias("id"), fingerprints(F.col(text), shingle).alias("f")).checkpoint()
+    least = rows.groupBy("f").agg(F.min("id").alias("least"), F.count("*").alias("n")).checkpoint()
+    groups = connected_components(fingerprint_links(least.select("f"), distance))
+    known = least.join(groups.withColumnRenamed("node", "f"), "f", "left").select("f", F.coalesce("component", "f").alias("component"), "least", "n").checkpoint()
+    smallest = known.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("size")).checkpoint()
+    ids = join_totals(known, smallest, "component").select("f", "component", "component_id", F.col("n").alias("size")).checkpoint()
+    return join_totals(rows, ids, "f").select("id", "f", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The key, ``fingerprint`` and ``component_id`` of every row: the smallest
     key among all documents that links lead to, itself included.
@@ -147,27 +160,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, text:
     Null and empty texts have fingerprint 0 and link like any other. A null key
     is never the smallest; a group of only such rows has a null component.
     """
-    work_dir(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("id"), fingerprints(F.col(text), shingle).alias("f")).checkpoint()
-    least = rows.groupBy("f").agg(F.min("id").alias("least")).checkpoint()
-    groups = connected_components(fingerprint_links(least.select("f"), distance))
-    known = least.join(groups.withColumnRenamed("node", "f"), "f", "left").select("f", F.coalesce("component", "f").alias("component"), "least")
-    smallest = known.groupBy("component").agg(F.min("least").alias("component_id"))
-    return rows.join(known.join(smallest, "component").select("f", "component_id"), "f").select(
-        F.col("id").alias(key), F.col("f").alias("fingerprint"), "component_id"
-    )
+    return _groups(docs, shingle, distance, text, key).select(F.col("id").alias(key), F.col("f").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with only the smallest key of each group of near duplicates.
 
-    Keys should be unique: of equal rows one stays. Rows without a key cannot
-    stand for a group or be told apart, so they all stay.
+    Rows that share a key are told apart by their texts, and one of those that are
+    near duplicates stays. Rows without a key cannot stand for a group, so they all
+    stay.
     """
-    groups = near_duplicates(docs, shingle, distance, text, key).where(F.col(key).isNotNull())
-    fate = groups.groupBy(key).agg((F.min("component_id") < F.col(key)).alias("copy"), (F.count("*") > 1).alias("repeated")).checkpoint()
-    kept = docs.join(fate.where("copy").select(key), key, "left_anti")
-    repeated = fate.where("repeated AND NOT copy").select(key)
+    groups = _groups(docs, shingle, distance, text, key).where("id IS NOT NULL").checkpoint()
+    repeated = groups.groupBy("id").count().where("count > 1").select(F.col("id").alias(key)).checkpoint()
+    copies = groups.where("component_id < id").select(F.col("id").alias(key))
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, key, "left_anti").union(kept.join(repeated, key, "left_semi").dropDuplicates([key, text]))
+        return docs.join(copies, key, "left_anti")
+    fate = groups.join(repeated.withColumnRenamed(key, "id"), "id").select(F.struct("id", "f").alias("_own"), "component", F.col("component_id").alias("_least")).distinct()
+    alike = docs.join(repeated, key, "left_semi").withColumn("_own", F.struct(F.col(key).alias("id"), fingerprints(F.col(text), shingle).alias("f")))
+    one_each = alike.join(fate.withColumnRenamed("component", "_group"), "_own").where(F.col("_least") == F.col(key)).dropDuplicates([key, "_group"])
+    return docs.join(copies.union(repeated), key, "left_anti").unionByName(one_each.select(docs.columns))

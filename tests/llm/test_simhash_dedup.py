@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from hourwise.llm import simhash_dedup as sd
-from hourwise.llm.graph import components, connected_components
+from hourwise.llm.graph import components, connected_components, join_totals
 from hourwise.llm.queries import near_duplicate_groups, table
 
 
@@ -70,3 +70,20 @@ def test_null_keys_empty_tables_and_clashing_columns(spark):
     got = sorted((r.doc_id or 0, r.fingerprint == 0, r.component_id) for r in sd.near_duplicates(df).collect())
     assert got == [(0, True, 2), (2, True, 2), (3, True, 2), (5, False, 5), (5, False, 5)]
     assert sd.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_rows_that_share_a_key_are_judged_by_their_texts(spark):
+    """Texts made up for the test."""
+    one, two, three = ("the first text is about rain", "a second text tells of mountains", "nothing here is like the others")
+    rows = [(1, one, 0), (5, one, 1), (5, two, 2), (5, two, 3), (7, two, 4), (8, three, 5), (None, one, 6)]
+    kept = sd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, component int"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, one), (1, one), (5, two), (8, three)])
+    assert kept.columns == ["doc_id", "text", "component"]
+
+
+def test_common_keys_join_without_being_shuffled(spark):
+    rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS k", "id")
+    totals = rows.groupBy("k").agg({"id": "max", "*": "count"}).toDF("k", "size", "last")
+    totals = totals.selectExpr("k", "CAST(greatest(size, last) AS LONG) AS last", "CAST(least(size, last) AS LONG) AS size")
+    assert sorted(map(tuple, join_totals(rows, totals, "k").select("k", "id", "last").collect())) == sorted(map(tuple, rows.join(totals, "k").select("k", "id", "last").collect()))
+    assert join_totals(rows.limit(0), totals.limit(0), "k").count() == 0
