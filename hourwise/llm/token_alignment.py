@@ -281,9 +281,5 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     link_counts(rows).write.parquet(path)
     links = rows.select("_row", F.explode("links").alias("link")).join(spark.read.parquet(path), "link")
     sums = links.groupBy("_row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    return (
-        rows.join(sums, "_row", "left")
-        .withColumn("n_links", F.size("links").cast("long"))
-        .fillna(0, ["n_best", "count_sum"])
-        .drop("_row", "links")
-    )
+    slim = rows.withColumn("n_links", F.size("links").cast("long")).drop("links")
+    return slim.join(sums, "_row", "left").fillna(0, ["n_best", "count_sum"]).drop("_row")
