@@ -28,18 +28,26 @@ from hourwise.operators.history import HistoryWindow, by_series
 
 FEATURES = ["branch_id", "service_type_id", "weekday", "hour", "week_index"]
 LABEL = "demand"
+BRANCH_DIGITS, PLACES = ["branch_place", "branch_block"], 32
 HOLDOUT_SCHEMA = "n_train BIGINT, n_test BIGINT, r2 DOUBLE"
 
 
 def model_features(df: DataFrame) -> DataFrame:
-    """The five features as doubles plus the label, ready for the assembler."""
+    """The five features as doubles plus the label, ready for the assembler.
+
+    ``f_branch_place`` and ``f_branch_block`` are the lower digits of the branch's
+    id to the base ``PLACES``, which only forests with more branches than bins use.
+    """
     cols = [F.col(c).cast("double").alias(f"f_{c}") for c in FEATURES]
+    digit = lambda place: F.pmod(F.floor(F.col("branch_id") / place), F.lit(PLACES)).cast("double")
+    cols += [digit(place).alias(f"f_{name}") for name, place in zip(BRANCH_DIGITS, (1, PLACES))]
     label = [F.col(LABEL).cast("double").alias("label")] if LABEL in df.columns else []
     return df.select("*", *cols, *label)
 
 
 def bins_for(window: HistoryWindow, params: ForestParams) -> int:
-    """Enough bins for an exact threshold between any two feature values.
+    """Enough bins for an exact threshold between any two feature values, up to
+    ``most_bins``.
 
     Branch ids and week numbers have the most distinct values; the default of
     32 bins would lump neighbouring branches and weeks together.
@@ -47,12 +55,21 @@ def bins_for(window: HistoryWindow, params: ForestParams) -> int:
     if params.max_bins is not None:
         return params.max_bins
     n_weeks = window.n_hours() // 168 + 2
-    return max(32, n_weeks + 1, int(window.n_branches * 1.1) + 2)
+    return min(params.most_bins, max(32, n_weeks + 1, branch_values(window)))
+
+
+def branch_values(window: HistoryWindow) -> int:
+    """At least as many as there are branches, whose number is an estimate."""
+    return int(window.n_branches * 1.1) + 2
 
 
-def forest_pipeline(params: ForestParams, max_bins: int) -> Pipeline:
+def forest_pipeline(params: ForestParams, max_bins: int, shared_bins: bool = False) -> Pipeline:
+    """With ``shared_bins`` up to 1,024 neighbouring branches share a bin, a quantile
+    of the ids. The lower digits of their ids then tell them apart, so that no
+    feature needs a bin for every branch."""
+    names = FEATURES + BRANCH_DIGITS * shared_bins
     assembler = VectorAssembler(
-        inputCols=[f"f_{c}" for c in FEATURES], outputCol="features", handleInvalid="error"
+        inputCols=[f"f_{c}" for c in names], outputCol="features", handleInvalid="error"
     )
     forest = RandomForestRegressor(
         featuresCol="features",
@@ -85,7 +102,9 @@ def fit_demand_model(
     rows = model_features(history).sortWithinPartitions(
         "branch_id", "service_type_id", "city", "hour_ts"
     )
-    return forest_pipeline(params, bins_for(window, params)).fit(rows)
+    bins = bins_for(window, params)
+    shared = params.max_bins is None and branch_values(window) > bins
+    return forest_pipeline(params, bins, shared).fit(rows)
 
 
 def predict_demand(model: PipelineModel, grid: DataFrame, last_week: Column) -> DataFrame:
@@ -113,7 +132,8 @@ def last_week_forecast(history: DataFrame, grid: DataFrame, config: ForecastConf
 def describe_model(fitted: PipelineModel, history: DataFrame) -> DataFrame:
     """One row: training rows, trees, nodes, depth and feature importances."""
     forest = fitted.stages[-1]
-    importances = forest.featureImportances.toArray().tolist()
+    branch, *others = forest.featureImportances.toArray().tolist()
+    importances = [branch + sum(others[len(FEATURES) - 1 :]), *others[: len(FEATURES) - 1]]
     depth = max(t.depth for t in forest.trees)
     row = (history.count(), forest.getNumTrees, forest.totalNumNodes, depth, *importances)
     schema = "n_train BIGINT, num_trees INT, total_nodes BIGINT, max_depth INT, " + ", ".join(

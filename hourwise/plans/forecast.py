@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from hourwise.config import ForecastConfig
 from hourwise.functions.time import ntz, week_index
 from hourwise.operators import calendar as cal
+from hourwise.operators import forest_batches
 from hourwise.operators import history as hist
 from hourwise.operators import model
 from hourwise.operators import output as out
@@ -74,7 +75,9 @@ def base_forecast(inputs: Inputs, training: DataFrame, predictor: Predictor) ->
         return model.slot_mean_forecast(model.slot_mean_profile(training), grid, parts)
     if predictor == "last_week":
         return model.last_week_forecast(training, grid, inputs.config)
-    fitted = model.fit_demand_model(training, inputs.window, inputs.config.forest)
+    forest = inputs.config.forest
+    grow = forest_batches.stored_forest if forest.num_trees > forest.batch_trees else model.fit_demand_model
+    fitted = grow(training, inputs.window, forest)
     last_week = week_index(ntz(inputs.window.train_end_ts), ntz(inputs.window.start_ts))
     return model.predict_demand(fitted, grid, last_week)
 
