@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourwise.config import ForecastConfig
 from hourwise.functions.time import round_half_even
-from hourwise.operators.trend import TREND_KEYS
+from hourwise.operators.trend import GROWTH_PARTS, TREND_KEYS, WHOLE
 
 ADJUSTED_COLUMNS = [
     "branch_id",
@@ -62,10 +62,12 @@ def adjusted_forecast(
     Days before ``hourly_days`` keep growth 1, even without a trend; later
     days take their week's growth, or 0 where the city has none.
     """
-    g = growth.select(*TREND_KEYS, "week_index", F.col("growth").alias("line_growth"))
+    g = growth.select(*TREND_KEYS, "week_index", F.col("growth").alias("line_growth"), *GROWTH_PARTS)
     joined = forecast.join(g, [*TREND_KEYS, "week_index"], "left")
     near = day_offset(F.col("hour_ts"), config) < F.lit(config.hourly_days)
     factor = F.when(near, F.lit(1.0)).otherwise(F.coalesce(F.col("line_growth"), F.lit(0.0)))
+    over = F.when(near, F.lit(1)).otherwise(F.coalesce("growth_over", F.lit(0)))
+    under = F.when(near, F.lit(1)).otherwise(F.coalesce("growth_under", F.lit(1)))
     return joined.select(
         "branch_id",
         "service_type_id",
@@ -75,9 +77,33 @@ def adjusted_forecast(
         "demand",
         factor.alias("growth"),
         (F.col("demand") * factor).alias("adjusted"),
+        over.alias("growth_over"),
+        under.alias("growth_under"),
     )
 
 
+def daily_total(adjusted: DataFrame) -> Column:
+    """Aggregate of a day's hours: their adjusted demand, rounded half to even once.
+
+    Growth is the same all day, so the day's demand is multiplied once, as a fraction
+    of whole numbers; a total of exactly 3.5 is 4 in any order of the hours. Without
+    the parts of growth, the rounded products are summed.
+    """
+    if not set(GROWTH_PARTS) <= set(adjusted.columns):
+        return round_half_even(F.coalesce(F.sum("adjusted"), F.lit(0.0)))
+    over, under = (F.max(c).cast(WHOLE) for c in GROWTH_PARTS)
+    return round_fraction(F.coalesce(F.sum("demand"), F.lit(0)).cast("decimal(18,0)") * over, under)
+
+
+def round_fraction(over: Column, under: Column) -> Column:
+    """over / under of whole numbers, rounded half to even without floating point."""
+    left = F.abs(over) % F.abs(under)
+    whole = ((F.abs(over) - left) / F.abs(under)).cast("long")
+    up = (2 * left > F.abs(under)) | ((2 * left == F.abs(under)) & (whole % 2 == 1))
+    size = whole + up.cast("long")
+    return F.when((over < 0) == (under < 0), size).otherwise(-size)
+
+
 def hourly_forecast_rows(forecast: DataFrame, config: ForecastConfig) -> DataFrame:
     """Hourly rows for days ``0 .. hourly_days-1``, every series included."""
     offset = day_offset(F.col("hour_ts"), config)
@@ -102,7 +128,7 @@ def daily_forecast(adjusted: DataFrame, config: ForecastConfig) -> DataFrame:
     return (
         adjusted.where(F.col("city").isNotNull() & later)
         .groupBy("branch_id", "service_type_id", "city", F.to_date("hour_ts").alias("forecast_date"))
-        .agg(round_half_even(F.coalesce(F.sum("adjusted"), F.lit(0.0))).alias("forecast"))
+        .agg(daily_total(adjusted).alias("forecast"))
     )
 
 

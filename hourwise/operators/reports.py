@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.functions.time import floor_hour, ntz, week_monday
+from hourwise.operators.cities import without_edges
 from hourwise.operators.history import city_multiplicity, hourly_counts
 
 SERIES = ["branch_id", "service_type_id", "city"]
@@ -31,7 +32,7 @@ def unmapped_branches(keyed: DataFrame, cities: DataFrame) -> DataFrame:
 
 def fold_city(city):
     """City name without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(city, r"^\s+|\s+$", ""))
+    return F.lower(without_edges(city))
 
 
 def conflicting_branch_cities(cities: DataFrame) -> DataFrame:

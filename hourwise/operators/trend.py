@@ -1,10 +1,13 @@
 """Weekly city trends and the growth factors they imply for the horizon.
 
 Weekly totals per city and service type are fitted with one least-squares
-line each, in a single aggregate (``regr_slope`` / ``regr_intercept``). A line
+line each, in a single aggregate of five sums. A line
 is turned into weekly growth relative to the run date's week. Because every
 quantity is a function of the line and the week number, growth and ratios are
 computed row by row, with no window and no shuffle.
+
+A line keeps whole numbers beside its slope and intercept: its level in week w is
+(rise * w + start) / scale. So a level of exactly 0 is told from a rounding error.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from hourwise.functions.time import ntz
 from hourwise.operators.history import HISTORY_COLUMNS
 
 TREND_KEYS = ["city", "service_type_id"]
+LINE_COLUMNS = ["rise", "start", "scale"]
+GROWTH_PARTS = ["growth_over", "growth_under"]
+WHOLE = "decimal(38,0)"
 
 
 def extend_history(history: DataFrame, forecast: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -57,37 +63,46 @@ def fit_city_trends(weekly: DataFrame) -> DataFrame:
     One complete week gives slope 0 and that week's demand as intercept;
     groups without a complete week get no line.
     """
-    x = F.col("week_index").cast("double")
-    y = F.col("demand").cast("double")
+    x, y = (F.col(c).cast("decimal(18,0)") for c in ("week_index", "demand"))
+    sums = {"_x": x, "_y": y, "_xy": x * y, "_xx": x * x}
     fitted = (
         complete_weeks(weekly)
         .groupBy(*TREND_KEYS)
-        .agg(
-            F.regr_slope(y, x).alias("slope_fit"),
-            F.regr_intercept(y, x).alias("intercept_fit"),
-            F.avg(y).alias("mean_y"),
-            F.count(F.lit(1)).alias("n_weeks"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_weeks"), *(F.sum(c).cast(WHOLE).alias(name) for name, c in sums.items()))
     )
     several = F.col("n_weeks") > 1
-    return fitted.select(
+    line = {
+        "rise": F.when(several, F.expr("n_weeks * _xy - _x * _y")).otherwise(F.lit(0)),
+        "start": F.when(several, F.expr("_y * _xx - _x * _xy")).otherwise(F.col("_y")),
+        "scale": F.when(several, F.expr("n_weeks * _xx - _x * _x")).otherwise(F.lit(1)),
+    }
+    lines = fitted.select(*TREND_KEYS, "n_weeks", *(c.cast(WHOLE).alias(name) for name, c in line.items()))
+    return lines.select(
         *TREND_KEYS,
-        F.when(several, F.col("slope_fit")).otherwise(F.lit(0.0)).alias("slope"),
-        F.when(several, F.col("intercept_fit")).otherwise(F.col("mean_y")).alias("intercept"),
+        quotient(F.col("rise"), F.col("scale")).alias("slope"),
+        quotient(F.col("start"), F.col("scale")).alias("intercept"),
         "n_weeks",
+        *LINE_COLUMNS,
     )
 
 
-def line_level(week: Column) -> Column:
-    """Trend level of the row's line at a week number."""
-    return F.col("slope") * week.cast("double") + F.col("intercept")
+def quotient(a: Column, b: Column) -> Column:
+    return a.cast("double") / b.cast("double")
 
 
 def with_horizon_weeks(lines: DataFrame, first_week: int, last_week: int) -> DataFrame:
-    """Each line once per horizon week (a short, fixed list of numbers)."""
+    """Each line once per horizon week (a short, fixed list of numbers), with its
+    ``level`` there. Lines given only by slope and intercept are taken as they are."""
+    if "rise" not in lines.columns:
+        lines = lines.withColumns({"rise": F.col("slope"), "start": F.col("intercept"), "scale": F.lit(1)})
     return lines.withColumn(
         "week_index", F.explode(F.sequence(F.lit(first_week), F.lit(last_week)))
-    ).withColumn("level", line_level(F.col("week_index")))
+    ).withColumn("level", quotient(scaled_level(F.col("week_index")), F.col("scale")))
+
+
+def scaled_level(week: Column) -> Column:
+    """Trend level of the row's line at a week number, times the line's scale."""
+    return F.col("rise") * week + F.col("start")
 
 
 def trend_growth(lines: DataFrame, first_week: int, last_week: int) -> DataFrame:
@@ -96,20 +111,17 @@ def trend_growth(lines: DataFrame, first_week: int, last_week: int) -> DataFrame
     growth is 0 in the first week and after any week whose level is exactly 0,
     otherwise level(w) / level(first week); negative and large values are
     kept. This equals the running product of the week-on-week ratios with
-    undefined ratios skipped.
+    undefined ratios skipped. ``growth_over`` / ``growth_under`` is the same exactly.
     """
     w = F.col("week_index")
-    base = line_level(F.lit(first_week))
-    earlier_zero = F.exists(
-        F.sequence(F.lit(first_week), w - 1), lambda k: line_level(k) == F.lit(0.0)
-    )
-    growth = (
-        F.when(w == F.lit(first_week), F.lit(0.0))
-        .when(earlier_zero, F.lit(0.0))
-        .otherwise(F.col("level") / base)
-    )
-    return with_horizon_weeks(lines, first_week, last_week).select(
-        *TREND_KEYS, "week_index", "level", growth.alias("growth")
+    earlier_zero = F.exists(F.sequence(F.lit(first_week), w - 1), lambda k: scaled_level(k) == 0)
+    none = (w == first_week) | earlier_zero
+    over = F.when(none, F.lit(0)).otherwise(scaled_level(w))
+    under = F.when(none, F.lit(1)).otherwise(scaled_level(F.lit(first_week)))
+    return (
+        with_horizon_weeks(lines, first_week, last_week)
+        .select(*TREND_KEYS, "week_index", "level", over.alias("growth_over"), under.alias("growth_under"))
+        .select(*TREND_KEYS, "week_index", "level", quotient(F.col("growth_over"), F.col("growth_under")).alias("growth"), *GROWTH_PARTS)
     )
 
 
@@ -117,10 +129,6 @@ def weekly_trend_ratio(lines: DataFrame, first_week: int, last_week: int) -> Dat
     """Week-on-week ratio of each line's level; null in the first week and
     after a level of exactly 0, never infinite."""
     w = F.col("week_index")
-    prev = line_level(w - 1)
-    ratio = F.when((w == F.lit(first_week)) | (prev == F.lit(0.0)), F.lit(None)).otherwise(
-        F.col("level") / prev
-    )
-    return with_horizon_weeks(lines, first_week, last_week).select(
-        *TREND_KEYS, "week_index", "level", ratio.cast("double").alias("ratio")
-    )
+    previous = scaled_level(w - 1)
+    ratio = F.when((w != F.lit(first_week)) & (previous != 0), quotient(scaled_level(w), previous))
+    return with_horizon_weeks(lines, first_week, last_week).select(*TREND_KEYS, "week_index", "level", ratio.alias("ratio"))

@@ -343,21 +343,31 @@ weekly_ext AS (
          count(DISTINCT weekday) AS n_days
   FROM extended WHERE city IS NOT NULL GROUP BY 1, 2, 3
 ),
+city_trends_whole AS (
+  SELECT city, service_type_id, count(*) AS n_weeks,
+         CASE WHEN count(*) > 1 THEN count(*) * sum(x * y) - sum(x) * sum(y) ELSE 0 END AS rise,
+         CASE WHEN count(*) > 1 THEN sum(y) * sum(x * x) - sum(x) * sum(x * y) ELSE sum(y) END AS start,
+         CASE WHEN count(*) > 1 THEN count(*) * sum(x * x) - sum(x) * sum(x) ELSE 1 END AS scale
+  FROM (SELECT *, CAST(week_index AS HUGEINT) AS x, CAST(demand AS HUGEINT) AS y FROM weekly WHERE n_days = 7)
+  GROUP BY 1, 2
+),
 city_trends AS (
-  SELECT city, service_type_id,
-         CASE WHEN count(*) > 1 THEN regr_slope(demand, week_index) ELSE 0.0 END AS slope,
-         CASE WHEN count(*) > 1 THEN regr_intercept(demand, week_index) ELSE avg(demand) END
-           AS intercept,
-         count(*) AS n_weeks
-  FROM weekly WHERE n_days = 7 GROUP BY 1, 2
+  SELECT city, service_type_id, CAST(rise AS DOUBLE) / scale AS slope,
+         CAST(start AS DOUBLE) / scale AS intercept, n_weeks
+  FROM city_trends_whole
+),
+forecast_trends_whole AS (
+  SELECT city, service_type_id, count(*) AS n_weeks,
+         CASE WHEN count(*) > 1 THEN count(*) * sum(x * y) - sum(x) * sum(y) ELSE 0 END AS rise,
+         CASE WHEN count(*) > 1 THEN sum(y) * sum(x * x) - sum(x) * sum(x * y) ELSE sum(y) END AS start,
+         CASE WHEN count(*) > 1 THEN count(*) * sum(x * x) - sum(x) * sum(x) ELSE 1 END AS scale
+  FROM (SELECT *, CAST(week_index AS HUGEINT) AS x, CAST(demand AS HUGEINT) AS y FROM weekly_ext WHERE n_days = 7)
+  GROUP BY 1, 2
 ),
 forecast_trends AS (
-  SELECT city, service_type_id,
-         CASE WHEN count(*) > 1 THEN regr_slope(demand, week_index) ELSE 0.0 END AS slope,
-         CASE WHEN count(*) > 1 THEN regr_intercept(demand, week_index) ELSE avg(demand) END
-           AS intercept,
-         count(*) AS n_weeks
-  FROM weekly_ext WHERE n_days = 7 GROUP BY 1, 2
+  SELECT city, service_type_id, CAST(rise AS DOUBLE) / scale AS slope,
+         CAST(start AS DOUBLE) / scale AS intercept, n_weeks
+  FROM forecast_trends_whole
 ),
 hweeks AS (
   SELECT CAST(unnest(generate_series(
@@ -368,34 +378,34 @@ hweeks AS (
 ),
 levels AS (
   SELECT t.city, t.service_type_id, h.week_index,
-         t.slope * h.week_index + t.intercept AS level
-  FROM city_trends t CROSS JOIN hweeks h
+         t.rise * h.week_index + t.start AS whole_level, CAST(whole_level AS DOUBLE) / t.scale AS level
+  FROM city_trends_whole t CROSS JOIN hweeks h
 ),
 fc_levels AS (
   SELECT t.city, t.service_type_id, h.week_index,
-         t.slope * h.week_index + t.intercept AS level
-  FROM forecast_trends t CROSS JOIN hweeks h
+         t.rise * h.week_index + t.start AS whole_level, CAST(whole_level AS DOUBLE) / t.scale AS level
+  FROM forecast_trends_whole t CROSS JOIN hweeks h
 ),
 growth AS (
   SELECT city, service_type_id, week_index, level,
          CASE WHEN row_number() OVER w = 1 THEN 0.0
-              WHEN bool_or(level = 0) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              WHEN bool_or(whole_level = 0) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                 THEN 0.0
-              ELSE level / first_value(level) OVER w END AS growth
+              ELSE CAST(whole_level AS DOUBLE) / first_value(whole_level) OVER w END AS growth
   FROM levels WINDOW w AS (PARTITION BY city, service_type_id ORDER BY week_index)
 ),
 fc_growth AS (
   SELECT city, service_type_id, week_index, level,
          CASE WHEN row_number() OVER w = 1 THEN 0.0
-              WHEN bool_or(level = 0) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              WHEN bool_or(whole_level = 0) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                 THEN 0.0
-              ELSE level / first_value(level) OVER w END AS growth
+              ELSE CAST(whole_level AS DOUBLE) / first_value(whole_level) OVER w END AS growth
   FROM fc_levels WINDOW w AS (PARTITION BY city, service_type_id ORDER BY week_index)
 ),
 ratios AS (
   SELECT city, service_type_id, week_index, level,
-         CASE WHEN lag(level) OVER w IS NULL OR lag(level) OVER w = 0 THEN NULL
-              ELSE level / lag(level) OVER w END AS ratio
+         CASE WHEN lag(level) OVER w IS NULL OR lag(whole_level) OVER w = 0 THEN NULL
+              ELSE CAST(whole_level AS DOUBLE) / lag(whole_level) OVER w END AS ratio
   FROM levels WINDOW w AS (PARTITION BY city, service_type_id ORDER BY week_index)
 ),
 adjusted AS (
@@ -416,7 +426,7 @@ hourly_rows AS (
 ),
 daily_rows AS (
   SELECT branch_id, service_type_id, city, CAST(hour_ts AS DATE) AS forecast_date,
-         CAST(round_even(sum(adjusted), 0) AS BIGINT) AS forecast
+         CAST(round_even(sum(demand) * max(growth), 0) AS BIGINT) AS forecast
   FROM adjusted2
   WHERE city IS NOT NULL AND hour_ts >= TIMESTAMP '2026-06-26 00:00:00'
   GROUP BY 1, 2, 3, 4
@@ -483,7 +493,7 @@ def _history_lines(inputs: Inputs) -> DataFrame:
 
 def city_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One least-squares line per city and service type over complete weeks."""
-    return _history_lines(load_inputs(spark, tables_dir))
+    return _history_lines(load_inputs(spark, tables_dir)).drop(*trend.LINE_COLUMNS)
 
 
 CITY_TRENDS_SQL = FULL_SQL + "SELECT * FROM city_trends"
@@ -491,7 +501,7 @@ CITY_TRENDS_SQL = FULL_SQL + "SELECT * FROM city_trends"
 
 def forecast_city_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines as the job fits them: history plus the predicted first week."""
-    return slot_mean_stages(load_inputs(spark, tables_dir)).lines
+    return slot_mean_stages(load_inputs(spark, tables_dir)).lines.drop(*trend.LINE_COLUMNS)
 
 
 FORECAST_CITY_TRENDS_SQL = FULL_SQL + "SELECT * FROM forecast_trends"
@@ -501,7 +511,7 @@ def trend_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly growth of each history trend line over the horizon weeks."""
     inputs = load_inputs(spark, tables_dir)
     first, last = cal.horizon_week_range(inputs.window, inputs.config)
-    return trend.trend_growth(_history_lines(inputs), first, last)
+    return trend.trend_growth(_history_lines(inputs), first, last).drop(*trend.GROWTH_PARTS)
 
 
 TREND_GROWTH_SQL = FULL_SQL + "SELECT * FROM growth"
@@ -519,7 +529,7 @@ WEEKLY_TREND_RATIO_SQL = FULL_SQL + "SELECT * FROM ratios"
 
 def adjusted_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slot-mean hours with the weekly city growth applied from day 11."""
-    return slot_mean_stages(load_inputs(spark, tables_dir)).adjusted
+    return slot_mean_stages(load_inputs(spark, tables_dir)).adjusted.drop(*trend.GROWTH_PARTS)
 
 
 ADJUSTED_FORECAST_SQL = (

@@ -218,3 +218,25 @@ def test_declared_schema_is_enforced(spark):
     spark.createDataFrame([(1,)], "order_id BIGINT").write.parquet(missing)
     with pytest.raises(SchemaMismatch, match="missing column branch_id"):
         read_orders(spark, missing)
+
+
+def test_lines_that_meet_zero_exactly_stop_growing(spark):
+    """Weekly demand made up so that each line has level 0 in week 8, ``n`` weeks long
+    and with every slope from -40 to -1. Floating point misses that for some."""
+    weekly = spark.range(1, 41).selectExpr("CAST(id AS STRING) AS city", "id AS fall").crossJoin(spark.range(2, 8).withColumnRenamed("id", "n"))
+    weekly = weekly.selectExpr("city", "CAST(n AS INT) AS service_type_id", "fall", "explode(sequence(8 - n, 7)) AS week")
+    weekly = weekly.selectExpr("city", "service_type_id", "CAST(week AS INT) AS week_index", "fall * (8 - week) AS demand", "7L AS n_days")
+    growth = trend.trend_growth(trend.fit_city_trends(weekly), 8, 12)
+    assert growth.count() == 40 * 6 * 5
+    assert growth.where("growth != 0 OR (week_index = 8 AND level != 0)").count() == 0
+
+
+@pytest.mark.parametrize("over, under, expected", [(7, 10, 4), (5, 10, 2), (15, 10, 8), (-7, 10, -4), (7, -10, -4), (-5, -10, 2), (3, 10, 2), (7001, 10000, 4), (6999, 10000, 3), (0, 1, 0)])
+def test_daily_totals_round_ties_to_even_in_any_order(spark, over, under, expected):
+    """Demands of 3 and 2 at a growth of 7/10 make exactly 3.5."""
+    config = ForecastConfig(since=SINCE, as_of=dt.date(2020, 10, 1))
+    hours = [(1, 1, "A", T(2020, 10, 13, h), 3, d) for h, d in ((1, 3), (2, 2), (3, 0))]
+    growth = spark.createDataFrame([("A", 1, 3, over / under, over, under)], "city STRING, service_type_id INT, week_index INT, growth DOUBLE, growth_over LONG, growth_under LONG")
+    for rows in (hours, hours[::-1]):
+        forecast = spark.createDataFrame(rows, "branch_id INT, service_type_id INT, city STRING, hour_ts TIMESTAMP_NTZ, week_index INT, demand LONG")
+        assert out.daily_forecast(out.adjusted_forecast(forecast, growth, config), config).first()["forecast"] == expected
