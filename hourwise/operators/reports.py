@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.time import floor_hour, ntz, week_monday
 from hourwise.operators.cities import without_edges
-from hourwise.operators.history import city_multiplicity, hourly_counts
+from hourwise.operators.history import HistoryWindow, city_multiplicity, hourly_counts
 
 SERIES = ["branch_id", "service_type_id", "city"]
 
@@ -249,3 +249,30 @@ def with_defect(orders: DataFrame) -> DataFrame:
     for column, name in reversed(QUARANTINE_CHECKS):
         reason = F.when(F.col(column).isNull(), F.lit(name)).otherwise(reason)
     return orders.withColumn("reason", reason)
+
+
+def longest_order_gaps(keyed: DataFrame, window: HistoryWindow) -> DataFrame:
+    """The longest run of hours without orders of each branch, the earliest on ties,
+    and ``usual_orders``: what the branch has on average at its weekdays and hours.
+
+    Only hours with orders are sorted, at most one row per branch and hour.
+    """
+    start, end, hour = ntz(window.start_ts), ntz(window.train_end_ts), F.expr("INTERVAL 1 HOUR")
+    slot = [F.weekday("hour_ts").alias("weekday"), F.hour("hour_ts").alias("hour")]
+    counts = hourly_counts(keyed).groupBy("branch_id", "hour_ts").agg(F.sum("demand").alias("n")).where((F.col("n") > 0) & (F.col("hour_ts") <= end))
+    order = Window.partitionBy("branch_id").orderBy("hour_ts")
+    before = F.coalesce(F.lag("hour_ts").over(order) + hour, start)
+    after = F.lead("hour_ts").over(order)
+    # The hours before each hour with orders, and those after the last one.
+    gaps = F.array(F.struct(before.alias("a"), (F.col("hour_ts") - hour).alias("b")), F.when(after.isNull(), F.struct((F.col("hour_ts") + hour).alias("a"), end.alias("b"))))
+    length = (F.unix_seconds(F.col("gap.b").cast("timestamp")) - F.unix_seconds(F.col("gap.a").cast("timestamp"))) / 3600 + 1
+    found = counts.select("branch_id", gaps.alias("gaps")).select("branch_id", F.explode("gaps").alias("gap")).where("gap.a <= gap.b").select("branch_id", "gap", length.cast("long").alias("n_hours"))
+    longest = found.groupBy("branch_id").agg(F.max_by("gap", F.struct("n_hours", -F.unix_seconds(F.col("gap.a").cast("timestamp")))).alias("gap"), F.max("n_hours").alias("n_hours"))
+    calendar = keyed.sparkSession.range(1).select(F.explode(F.sequence(start, end, hour)).alias("hour_ts")).groupBy(*slot).agg(F.count("*").alias("n_slots"))
+    usual = counts.groupBy("branch_id", *slot).agg(F.sum("n").alias("n")).join(F.broadcast(calendar), ["weekday", "hour"]).select("branch_id", "weekday", "hour", (F.col("n") / F.col("n_slots")).alias("mean"))
+    hours = longest.select("*", F.explode(F.sequence("gap.a", "gap.b", hour)).alias("hour_ts")).select("branch_id", "gap", "n_hours", *slot)
+    return (
+        hours.join(usual, ["branch_id", "weekday", "hour"], "left")
+        .groupBy("branch_id", F.col("gap.a").alias("gap_start"), F.col("gap.b").alias("gap_end"), "n_hours")
+        .agg(F.coalesce(F.sum("mean"), F.lit(0.0)).alias("usual_orders"))
+    )

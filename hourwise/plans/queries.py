@@ -16,13 +16,16 @@ import datetime as dt
 from dataclasses import replace
 
 from hourwise.operators import calendar as cal
+from hourwise.operators.cities import clean_branch_cities as clean_cities
 from hourwise.operators import feed as cdc
+from hourwise.operators import forest_batches
 from hourwise.operators import history as hist
 from hourwise.operators import model
 from hourwise.operators import reports
 from hourwise.operators import trend
 from hourwise.config import ForestParams
-from hourwise.plans import backtest
+from hourwise.functions.time import ntz
+from hourwise.plans import backtest, stored_history
 from hourwise.plans.forecast import forecast_stages, run_forecast
 from hourwise.plans.inputs import (
     CITIES_TABLE,
@@ -34,9 +37,10 @@ from hourwise.plans.inputs import (
     load_orders_audit,
     table_path,
 )
+from hourwise.plans.quality import write_merged_orders
 from hourwise.session import fresh_path, work_dir
 from hourwise.sources.tables import append_forecast as append_rows
-from hourwise.sources.tables import read_forecast, read_orders
+from hourwise.sources.tables import read_current_forecast, read_forecast, read_orders
 
 # Shared DuckDB building blocks: the snapshot's history start 2025-01-06 and
 # run date 2026-06-15 (so the training cut is at most 2026-06-14 23:00).
@@ -626,6 +630,16 @@ def sized_forest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.holdout_score(training, inputs.window, inputs.config.forest)
 
 
+def sized_forest_out_of_bag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R² of a forest of ``JOB_FOREST`` size on the rows its trees never saw. It grows
+    in five batches, each of which leaves out a fifth of the rows."""
+    inputs = forest_inputs(spark, tables_dir)
+    work_dir(spark)
+    training = hist.training_history(inputs.keyed, inputs.cities, inputs.window).checkpoint()
+    forest = replace(inputs.config.forest, batch_trees=JOB_FOREST.num_trees // 5)
+    return forest_batches.stored_forest(training, inputs.window, forest).out_of_bag_score(training)
+
+
 def sized_forest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job with the forest, appended to a new forecast table."""
     config = SNAPSHOT.with_forest(max_depth=JOB_FOREST.max_depth)
@@ -1101,3 +1115,93 @@ def sized_forest_night(spark: SparkSession, tables_dir: str) -> DataFrame:
     config = config.with_forest(num_trees=JOB_FOREST.num_trees, max_depth=JOB_FOREST.max_depth)
     night, history = fresh_path(spark, "night"), fresh_path(spark, "forecast-history")
     return nightly_run(spark, inputs.orders, load_feed(spark, tables_dir), inputs.cities, night, history, config)
+
+
+MIDWEEK = dt.date(2026, 6, 18)
+
+
+def refreshed_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored training table after a run on 2026-06-15 and, with the order changes
+    of three more days, one on 2026-06-18. The second writes only the changed days."""
+    inputs, table = load_inputs(spark, tables_dir), fresh_path(spark, "training-history")
+    feed = load_feed(spark, tables_dir)
+    for as_of in (SNAPSHOT.as_of, MIDWEEK):
+        known = feed.where(F.col("change_ts") < ntz(as_of))
+        path = fresh_path(spark, "orders")
+        write_merged_orders(inputs.orders, known, path)
+        stored_history.refresh_history(Inputs(spark, read_orders(spark, path), inputs.cities, replace(SNAPSHOT, as_of=as_of)), table)
+    return stored_history.read_history(spark, table)
+
+
+REFRESHED_TRAINING_HISTORY_SQL = (
+    FEED_SQL.format(instant="TIMESTAMP '2026-06-17 23:59:59.999999'")
+    + BASE_SQL.replace("WITH active", ", active", 1).replace("FROM delivery_orders", "FROM merged").replace("DATE '2026-06-14'", "DATE '2026-06-17'")
+    + "SELECT * FROM training"
+)
+
+
+def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every order with the time it was valid, to repeat past runs."""
+    return cdc.order_versions(load_inputs(spark, tables_dir).orders, load_feed(spark, tables_dir))
+
+
+ORDER_VERSIONS_SQL = """
+WITH events AS (
+  SELECT *, lead(change_ts) OVER (PARTITION BY order_id ORDER BY change_ts, change_id) AS valid_to
+  FROM (SELECT DISTINCT * FROM order_feed)
+)
+SELECT order_id, ready_ts, branch_id, service_type_id, cancel_ts, CAST(NULL AS TIMESTAMP) AS valid_from,
+       (SELECT min(change_ts) FROM order_feed f WHERE f.order_id = o.order_id) AS valid_to
+FROM delivery_orders o
+UNION ALL
+SELECT order_id, ready_ts, branch_id, service_type_id, cancel_ts, change_ts, valid_to
+FROM events WHERE op <> 'delete' AND valid_to IS DISTINCT FROM change_ts
+"""
+
+
+def longest_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's longest stretch without orders: closures, late openings and
+    failed extracts, all of which the forecast learns as zero demand."""
+    inputs = load_inputs(spark, tables_dir)
+    return reports.longest_order_gaps(inputs.keyed, inputs.window)
+
+
+LONGEST_ORDER_GAPS_SQL = (
+    BASE_SQL
+    + """
+, counted AS (SELECT branch_id, date_trunc('hour', ready_ts) AS hour_ts FROM keyed WHERE order_id IS NOT NULL),
+every AS (
+  SELECT b.branch_id, h.hour_ts, count(c.hour_ts) AS n
+  FROM (SELECT DISTINCT branch_id FROM counted, bounds WHERE hour_ts <= cut_ts) b
+  CROSS JOIN (SELECT hour_ts FROM hours, bounds WHERE hour_ts <= cut_ts) h
+  LEFT JOIN counted c ON c.branch_id = b.branch_id AND c.hour_ts = h.hour_ts
+  GROUP BY 1, 2
+),
+usual AS (
+  SELECT *, avg(n) OVER (PARTITION BY branch_id, isodow(hour_ts), hour(hour_ts)) AS mean,
+         sum(CAST(n > 0 AS INTEGER)) OVER (PARTITION BY branch_id ORDER BY hour_ts) AS stretch
+  FROM every
+),
+gaps AS (
+  SELECT branch_id, min(hour_ts) AS gap_start, max(hour_ts) AS gap_end, count(*) AS n_hours, sum(mean) AS usual_orders
+  FROM usual WHERE n = 0 GROUP BY branch_id, stretch
+)
+SELECT * FROM gaps
+QUALIFY row_number() OVER (PARTITION BY branch_id ORDER BY n_hours DESC, gap_start) = 1
+"""
+)
+
+
+def current_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast now valid per branch, service type and day, read from a history
+    with a repeated run, one caught up late and one that broke off."""
+    inputs = load_inputs(spark, tables_dir)
+    clear = clean_cities(inputs.cities).where("status = 'ok'").select("branch_id", "city")
+    merged = cdc.merge_order_feed(inputs.orders, load_feed(spark, tables_dir))
+    history = fresh_path(spark, "forecast-history")
+    for day, orders in ((0, inputs.orders), (0, merged), (-7, inputs.orders)):
+        run = Inputs(spark, orders, clear, replace(SNAPSHOT, as_of=SNAPSHOT.day(day)))
+        append_rows(slot_mean_stages(run, materialize=True).published, history)
+    # A run that never got as far as being listed.
+    read_forecast(spark, history).limit(10).write.partitionBy("run_date").parquet(f"{history}/_runs/run=broken-off")
+    return read_current_forecast(spark, history)

@@ -8,11 +8,14 @@ are scanned, so Catalyst prunes every other column at the Parquet reader.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourwise.session import file_system
+from hourwise.sources.versions import publish, read_parts
 
 ORDER_SCHEMA = T.StructType(
     [
@@ -157,32 +160,43 @@ def append_forecast(forecast: DataFrame, target: str) -> None:
 
     The table is created on the first write. Earlier runs, including earlier
     runs of the same date, are kept: a rerun adds a second set of rows. The rows
-    are written to a folder that readers ignore and published by renaming it, so
-    a run stopped midway leaves no rows behind and can simply be rerun.
+    are written to a folder that readers ignore until the run is listed, so a run
+    stopped midway leaves no rows behind and can simply be rerun.
     """
     check_schema(forecast.schema, FORECAST_SCHEMA, "forecast")
     run = uuid.uuid4().hex
-    staged = f"{target}/_staged/{run}"
-    forecast.select(*FORECAST_SCHEMA.fieldNames()).write.partitionBy("run_date").parquet(staged)
-    publish_run(forecast.sparkSession, staged, target, run)
+    forecast.select(*FORECAST_SCHEMA.fieldNames()).write.partitionBy("run_date").parquet(f"{target}/_runs/run={run}")
+    publish_run(forecast.sparkSession, target, run)
 
 
-def publish_run(spark: SparkSession, staged: str, target: str, run: str) -> None:
-    """Move the written rows of each run date (a run has one) into the table."""
-    files, as_path = file_system(spark, staged)
-    for folder in files.listStatus(as_path(staged)):
-        if folder.isDirectory():
-            partition = as_path(target, folder.getPath().getName())
-            files.mkdirs(partition)
-            if not files.rename(folder.getPath(), as_path(partition, run)):
-                raise OSError(f"could not publish {folder.getPath()}")
-    files.delete(as_path(staged), True)
+def publish_run(spark: SparkSession, target: str, run: str) -> None:
+    """Add a written run to the list that readers go by, after all earlier ones."""
+    publish(spark, target, lambda runs: runs | {run: {"arrival": len(runs) + 1}})
+
+
+def _forecast_runs(spark: SparkSession, target: str) -> DataFrame:
+    """All published runs with their ``run``, and without one those that older
+    versions of the job moved into ``run_date=`` folders of the table."""
+    files, as_path = file_system(spark, target)
+    folders = [f"{target}/_runs/run={run}" for run in read_parts(spark, target)[1]]
+    schema = T.StructType([*FORECAST_SCHEMA.fields, T.StructField("run", T.StringType())])
+    runs = [spark.read.schema(schema).option("basePath", f"{target}/_runs").parquet(*folders)] if folders else []
+    if not runs or files.globStatus(as_path(f"{target}/run_date=*")):
+        runs.append(spark.read.schema(FORECAST_SCHEMA).parquet(target).withColumn("run", F.lit(None).cast("string")))
+    return reduce(DataFrame.unionByName, runs)
 
 
 def read_forecast(spark: SparkSession, target: str) -> DataFrame:
     """The forecast history table with its declared column order."""
-    return (
-        spark.read.schema(FORECAST_SCHEMA)
-        .parquet(target)
-        .select(*FORECAST_SCHEMA.fieldNames())
-    )
+    return _forecast_runs(spark, target).select(*FORECAST_SCHEMA.fieldNames())
+
+
+def read_current_forecast(spark: SparkSession, target: str) -> DataFrame:
+    """The rows now valid: for each branch, service type and day those of the latest
+    run date that has any, and of its runs those of the one published last."""
+    listed = [(run, about["arrival"]) for run, about in read_parts(spark, target)[1].items()]
+    arrivals = F.broadcast(spark.createDataFrame(listed, "run STRING, arrival LONG"))  # one row per run
+    rows = _forecast_runs(spark, target).join(arrivals, "run", "left")
+    run_order = F.struct("run_date", F.coalesce("arrival", F.lit(0)))
+    slot = Window.partitionBy("branch_id", "service_type_id", "forecast_date")
+    return rows.withColumn("_valid", run_order == F.max(run_order).over(slot)).where("_valid").select(*FORECAST_SCHEMA.fieldNames())

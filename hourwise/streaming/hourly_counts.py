@@ -49,7 +49,9 @@ def start_hourly_counts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("day", F.to_date("hour_ts")).persist()
         try:
-            replace_groups(spark, changed, target, batch_id)
+            # The id stays with the checkpoint, so a repeated batch has the same name.
+            stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            replace_groups(spark, changed, target, batch_id, stream)
         finally:
             changed.unpersist()
 
@@ -64,16 +66,18 @@ def start_hourly_counts(
     return writer.start()
 
 
-def replace_groups(spark: SparkSession, changed: DataFrame, target: str, batch_id: int) -> None:
+def replace_groups(spark: SparkSession, changed: DataFrame, target: str, batch_id: int, stream: str = "") -> None:
     """Put the changed groups in place of their old rows. Only their days are read
     and rewritten; counts never fall, so no day is ever left without rows."""
 
     def rows() -> DataFrame:
-        if not exists(spark, target):
-            return changed
         days = [r.day for r in changed.select("day").distinct().collect()]
         stored = spark.read.schema(changed.schema).parquet(target).where(F.col("day").isin(days))
         return changed.unionByName(stored.join(changed, HOURLY_TABLE_KEYS, "left_anti"))
 
-    if not changed.isEmpty():
-        replace_partitions(spark, target, "day", batch_id, rows)
+    if changed.isEmpty():
+        return
+    if exists(spark, target):
+        replace_partitions(spark, target, "day", f"{stream}-{batch_id}", rows)
+    else:  # nothing to replace; if this run is lost, the batch adds what is missing
+        changed.repartition("day").write.partitionBy("day").parquet(target)

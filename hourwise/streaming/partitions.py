@@ -14,14 +14,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(as_path(path))
 
 
-def replace_partitions(spark: SparkSession, target: str, by: str, batch_id: int, rows: Callable[[], DataFrame]) -> None:
+def replace_partitions(spark: SparkSession, target: str, by: str, batch: str, rows: Callable[[], DataFrame]) -> None:
     """Put ``rows()`` in place of the partitions of ``by`` that they lie in.
 
     They may be made from the table itself. They are written in full to a folder
     that readers ignore before any partition is touched; if the run is lost
     while it replaces partitions, the same batch starts again from that folder.
+    ``batch`` names the batch among those of all streams that ever write the table.
     """
-    staged = f"{target}/_staged/{batch_id}"
+    staged = f"{target}/_staged/{batch}"
     made_here = not exists(spark, f"{staged}/_SUCCESS")
     if made_here:
         rows().repartition(by).write.mode("overwrite").parquet(staged)

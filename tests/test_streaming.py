@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -54,6 +55,32 @@ def test_hourly_stream_restart(spark, sf0001):
     assert rows_of_spark(again) == rows_of_spark(expected)
 
 
+def test_a_new_stream_does_not_take_up_a_lost_batch_of_another(spark, sf0001, monkeypatch):
+    """A batch is lost while it replaces days and repeated. A stream with a new
+    checkpoint then counts more orders into the same table, its batches numbered alike."""
+    orders = load_inputs(spark, sf0001).orders.where("ready_ts >= '2026-06-01'")
+    files = split_into_files(orders, 4, fresh_path(spark, "staging"))
+    source, target, first, second = (fresh_path(spark, n) for n in ("src", "tgt", "ckpt", "ckpt"))
+    deliver(files[:2], source)
+    whole = DataFrameWriter.parquet
+
+    def failing(writer, path, *args, **kwargs):
+        if path == target and os.path.exists(target):
+            raise OSError("lost")
+        return whole(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    with pytest.raises(Exception, match="lost"):
+        start_hourly_counts(spark, source, target, first, SNAPSHOT.since, max_files_per_trigger=1).awaitTermination()
+    monkeypatch.undo()
+    start_hourly_counts(spark, source, target, first, SNAPSHOT.since, max_files_per_trigger=1).awaitTermination()
+    deliver(files, source)
+    start_hourly_counts(spark, source, target, second, SNAPSHOT.since, max_files_per_trigger=3).awaitTermination()
+    both = spark.read.parquet(*glob.glob(f"{source}/*.parquet"))
+    expected = cdc.counted(both, SNAPSHOT.since).groupBy("branch_id", "service_type_id", floor_hour(F.col("ready_ts")).alias("hour_ts")).agg(F.count("order_id").alias("demand"))
+    assert rows_of_spark(spark.read.parquet(target).select(*cdc.HOURLY_TABLE_KEYS, "demand")) == rows_of_spark(expected)
+
+
 def test_feed_stream_matches_batch_merge(spark, sf0001):
     orders = load_inputs(spark, sf0001).orders
     feed = load_feed(spark, sf0001)
