@@ -26,6 +26,7 @@ from hourwise.llm import (
     vector_dedup,
     vector_search,
 )
+from hourwise.session import fresh_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,9 +66,12 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, none over 16 MiB of text."""
+    """Writes all documents in shards of at most 16 MiB of text, and tells from the
+    written shards which one holds each document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return hash_shards.assign_shards(docs, limit=1 << 24).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), "shard", "shard_bytes")
+    path = fresh_path(spark, "shards")
+    hash_shards.write_shards(hash_shards.assign_shards(docs, limit=1 << 24), path)
+    return spark.read.parquet(path).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"), "shard", "shard_bytes")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
