@@ -42,10 +42,10 @@ GROWTH_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows.
 
-    Otherwise it is left to Spark's own join selection. The frame is persisted
+    Otherwise it is left to Spark's own join selection. The frame is checkpointed
     first, so counting it does not compute it twice.
     """
-    df = df.persist()
+    df = df.checkpoint()
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

@@ -1192,11 +1192,16 @@ QUALIFY row_number() OVER (PARTITION BY branch_id ORDER BY n_hours DESC, gap_sta
 )
 
 
+def clear_cities(cities: DataFrame) -> DataFrame:
+    """The branches whose city is clear, once each."""
+    return clean_cities(cities).where("status = 'ok'").select("branch_id", "city")
+
+
 def current_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast now valid per branch, service type and day, read from a history
     with a repeated run, one caught up late and one that broke off."""
     inputs = load_inputs(spark, tables_dir)
-    clear = clean_cities(inputs.cities).where("status = 'ok'").select("branch_id", "city")
+    clear = clear_cities(inputs.cities)
     merged = cdc.merge_order_feed(inputs.orders, load_feed(spark, tables_dir))
     history = fresh_path(spark, "forecast-history")
     for day, orders in ((0, inputs.orders), (0, merged), (-7, inputs.orders)):
@@ -1205,3 +1210,57 @@ def current_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A run that never got as far as being listed.
     read_forecast(spark, history).limit(10).write.partitionBy("run_date").parquet(f"{history}/_runs/run=broken-off")
     return read_current_forecast(spark, history)
+
+
+def forecast_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot's daily forecasts with a range as wide as eight past weekly runs
+    were wrong at the same distance."""
+    past, history = past_runs(spark, tables_dir, first_weeks_back=12, last_weeks_back=5), fresh_path(spark, "forecast-history")
+    past = replace(past, cities=clear_cities(past.cities), run_dates=[*past.run_dates, SNAPSHOT.as_of])
+    backtest.append_past_runs(past, history)
+    return backtest.forecast_ranges(read_forecast(spark, history), past.actual_hours, SNAPSHOT.as_of)
+
+
+def forecast_tracking_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders beside the published hourly forecast, as a stream over the change feed
+    files keeps them, to tell during the day which branches run ahead or behind."""
+    from hourwise.plans.inputs import FEED_TABLE
+    from hourwise.streaming.feed_upsert import create_order_table
+    from hourwise.streaming.forecast_tracking import read_tracking, start_tracking
+
+    inputs = load_inputs(spark, tables_dir)
+    inputs = replace(inputs, cities=clear_cities(inputs.cities))
+    names = ("forecast", "order-table", "tracking", "checkpoint")
+    published, table, target, checkpoint = (fresh_path(spark, name) for name in names)
+    append_rows(slot_mean_stages(inputs, materialize=True).published, published)
+    create_order_table(inputs.orders, table)
+    forecast = read_current_forecast(spark, published)
+    query = start_tracking(spark, tables_dir, table, forecast, target, checkpoint, SNAPSHOT, file_glob=f"{FEED_TABLE}.parquet")
+    query.awaitTermination()
+    return read_tracking(spark, target)
+
+
+FORECAST_TRACKING_STREAM_SQL = (
+    MERGED_SQL
+    + ", clear AS (SELECT branch_id, city FROM ("
+    + CLEAN_BRANCH_CITIES_SQL
+    + ") WHERE status = 'ok')"
+    + FULL_SQL.replace("WITH active", ", active", 1).replace("branch_cities", "clear")
+    + """
+, arrived AS (
+  SELECT branch_id, service_type_id, date_trunc('hour', ready_ts) AS hour_ts, count(*) AS n_orders
+  FROM merged
+  WHERE cancel_ts IS NULL AND order_id IS NOT NULL AND branch_id IS NOT NULL AND service_type_id IS NOT NULL
+    AND ready_ts >= TIMESTAMP '2026-06-15 00:00:00' AND ready_ts < TIMESTAMP '2026-06-26 00:00:00'
+  GROUP BY ALL
+),
+expected AS (
+  SELECT branch_id, service_type_id, forecast_date + to_hours(hour) AS hour_ts, forecast
+  FROM published WHERE detail_level = 'hourly'
+)
+SELECT branch_id, service_type_id, hour_ts, coalesce(forecast, 0) AS forecast, coalesce(n_orders, 0) AS n_orders,
+       sum(coalesce(n_orders, 0) - coalesce(forecast, 0))
+         OVER (PARTITION BY branch_id, service_type_id, CAST(hour_ts AS DATE) ORDER BY hour_ts) AS day_ahead
+FROM expected FULL JOIN arrived USING (branch_id, service_type_id, hour_ts)
+"""
+)

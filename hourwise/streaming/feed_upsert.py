@@ -10,6 +10,8 @@ and a batch repeated after a restart writes the same rows again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,9 +51,11 @@ def start_feed_upsert(
     available_now: bool = True,
     processing_time: str = "1 minute",
     ids_per_range: int = IDS_PER_RANGE,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start applying the feed in ``source_dir`` to ``table``, which
-    ``create_order_table`` made with the same ``ids_per_range``."""
+    ``create_order_table`` made with the same ``ids_per_range``. ``after_batch`` is
+    called when a batch is in the table, and again if the batch is repeated."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -59,6 +63,8 @@ def start_feed_upsert(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, batch_id, table, ids_per_range)
+        if after_batch:
+            after_batch()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -13,6 +13,7 @@ from hourwise.functions.time import floor_hour
 from hourwise.plans.inputs import SNAPSHOT, load_feed, load_inputs
 from hourwise.session import fresh_path
 from hourwise.plans.quality import read_hourly_table, refresh_hourly_table, write_hourly_table
+from hourwise.streaming.forecast_tracking import beside_forecast, hourly_part, read_tracking, start_tracking
 from hourwise.streaming.feed_upsert import apply_batch, compact, create_order_table, read_order_table, start_feed_upsert
 from hourwise.streaming.hourly_counts import replace_groups, start_hourly_counts
 from tests.oracle import rows_of_spark
@@ -100,6 +101,24 @@ def test_feed_stream_matches_batch_merge(spark, sf0001):
     assert rows_of_spark(read_order_table(spark, table)) == expected
 
 
+def test_tracking_goes_on_after_a_stop(spark, sf0001):
+    """Events arrive out of order, in two runs of the stream and partly twice."""
+    orders, feed = load_inputs(spark, sf0001).orders, load_feed(spark, sf0001)
+    hours = [("hourly", 100, 1, "2026-06-15", h, 2) for h in range(24)] + [("hourly", 100, 1, "2026-06-15", 9, 2), ("daily", 100, 1, "2026-07-01", None, 40)]
+    published = spark.createDataFrame(hours, "detail_level string, branch_id int, service_type_id int, forecast_date string, hour int, forecast long")
+    published = published.withColumn("forecast_date", F.to_date("forecast_date"))
+    files = split_into_files(feed.orderBy(F.rand(3)), 4, fresh_path(spark, "staging"))
+    source, table, target, ckpt = (fresh_path(spark, n) for n in ("src", "table", "tracking", "ckpt"))
+    create_order_table(orders, table)
+    for arrived in (files[2:], files[:3]):
+        deliver(arrived, source)
+        start_tracking(spark, source, table, published, target, ckpt, SNAPSHOT, max_files_per_trigger=1).awaitTermination()
+    expected = beside_forecast(cdc.merge_order_feed(orders, feed), hourly_part(published), SNAPSHOT)
+    assert rows_of_spark(read_tracking(spark, target)) == rows_of_spark(expected)
+    assert expected.where("forecast > 0").count() == 24
+    assert len(glob.glob(f"{target}/part-*")) <= 6, "old results are removed"
+
+
 def test_merge_is_idempotent(spark, sf0001):
     orders = load_inputs(spark, sf0001).orders
     feed = load_feed(spark, sf0001)
