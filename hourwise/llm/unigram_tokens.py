@@ -5,7 +5,8 @@ the one with the highest sum of log scores. Pieces are looked up in a double-arr
 trie. Characters that no piece covers fall back to byte pieces.
 
 Text is cut before every space first, which no piece crosses, and each distinct
-run is searched once per batch. All runs of a batch advance together.
+run is searched once per batch. Runs of similar length advance together, but a few
+long ones, as in text without spaces, are searched one at a time.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -33,6 +36,8 @@ LITERAL_TEXT = LITERAL.decode("utf-8", "surrogateescape")
 UNKNOWN_PENALTY = 10
 #: A run: spaces and what follows them up to the next.
 RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: Fewer runs than this are searched one at a time.
+FEW_RUNS = 40
 #: Characters encoded at a time.
 BATCH_CHARS = 1 << 22
 #: Bytes of text encoded at a time by ``encode_table``.
@@ -84,6 +89,16 @@ class Vocabulary:
     unknown: int
     has_bytes: bool
 
+    @cached_property
+    def least(self) -> np.float32:
+        """Score of a character that no piece covers."""
+        return self.scores[self.trie.value[self.trie.value >= 0]].min(initial=0) - np.float32(UNKNOWN_PENALTY)
+
+    @cached_property
+    def lists(self) -> tuple[list, ...]:
+        """The trie's base, check and value, and the scores, for reading one at a time."""
+        return self.trie.base.tolist(), self.trie.check.tolist(), self.trie.value.tolist(), self.scores.tolist()
+
 
 def read_vocabulary(path: str, ranked: bool = False) -> Vocabulary:
     """Pieces of a SentencePiece model file. ``ranked`` is for files that number
@@ -118,8 +133,43 @@ def _char_bytes() -> np.ndarray:
 CHAR_BYTES = _char_bytes()
 
 
+def best_pieces_of_one(run: bytes, v: Vocabulary) -> np.ndarray:
+    """Piece ids of a run, the same as ``best_pieces`` finds."""
+    base, check, value, scores = v.lists
+    best, piece, back = array("f", [-math.inf]) * (len(run) + 1), array("i", [0]) * (len(run) + 1), array("i", [0]) * (len(run) + 1)
+    best[0], at, chars, least = 0.0, 0, CHAR_BYTES.tolist(), float(v.least)
+    single = array("f", [0])  # rounds sums to single precision, as the library does
+    while at < len(run):
+        here, after, state, end, covered = best[at], at + chars[run[at]], 0, at, False
+        for byte in run[at : at + v.trie.longest]:
+            child = base[state] + byte
+            if check[child] != state:
+                break
+            state, end = child, end + 1
+            if value[state] >= 0:
+                covered |= end == after
+                single[0] = here + scores[value[state]]
+                if single[0] > best[end]:
+                    best[end], piece[end], back[end] = single[0], value[state], end - at
+        single[0] = here + least
+        if not covered and single[0] > best[after]:
+            best[after], piece[after], back[after] = single[0], v.unknown, after - at
+            if v.has_bytes:
+                for end in range(at + 1, after + 1):
+                    piece[end], back[end] = v.byte_ids[run[end - 1]], 1
+        at = after
+    ids = array("i")
+    while at > 0:
+        ids.append(piece[at])
+        at -= back[at]
+    return np.array(ids, np.int32)[::-1]
+
+
 def best_pieces(runs: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all runs, one after the other, and how many each run has."""
+    if len(runs) < FEW_RUNS:
+        each = [best_pieces_of_one(r, v) for r in runs]
+        return np.concatenate([*each, np.zeros(0, np.int32)]), np.array([len(ids) for ids in each], np.int64)
     n, length = len(runs), np.array([len(r) for r in runs], np.int64)
     width = int(length.max(initial=0))
     # By position first, as all runs are worked on at one position at a time.
@@ -127,7 +177,6 @@ def best_pieces(runs: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarra
     best = np.full((width + 1, n), -np.inf, np.float32)
     best[0] = 0
     piece, back = np.zeros((width + 1, n), np.int32), np.zeros((width + 1, n), np.int32)
-    least = v.scores[v.trie.value[v.trie.value >= 0]].min(initial=0) - np.float32(UNKNOWN_PENALTY)
     for at in range(width):
         (start,) = np.nonzero((best[at] > -np.inf) & (length > at))
         if not len(start):
@@ -151,7 +200,7 @@ def best_pieces(runs: list[bytes], v: Vocabulary) -> tuple[np.ndarray, np.ndarra
             best[end, r], piece[end, r], back[end, r] = score[better], value[better], end - at
         bare = ~covered[start]
         r, end = start[bare], at + char[bare]
-        score = best[at, r] + least
+        score = best[at, r] + v.least
         better = score > best[end, r]
         r, end = r[better], end[better]
         best[end, r], piece[end, r], back[end, r] = score[better], v.unknown, end - at

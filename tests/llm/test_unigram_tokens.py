@@ -75,6 +75,25 @@ def test_small_batches_give_the_same_ids(monkeypatch):
         assert np.array_equal(a, b)
 
 
+def test_long_runs_are_searched_alone_with_the_same_ids(monkeypatch):
+    """Made-up text without spaces, in several scripts."""
+    v = ut.read_vocabulary(source(), ranked=True)
+    mixed = "".join(f"word{i}字{chr(0x4E00 + i * i % 5000)}é😀nothing" for i in range(60))
+    texts = [mixed, mixed[3:], mixed[:400], *ODD]
+    alone = ut.encode_texts(texts, v)
+    monkeypatch.setattr(ut, "FEW_RUNS", 0)
+    for a, b in zip(alone, ut.encode_texts(texts, v), strict=True):
+        assert np.array_equal(a, b)
+
+
+def test_a_megabyte_without_spaces():
+    v = ut.read_vocabulary(source(), ranked=True)
+    text = "".join(f"{i * i:x}" for i in range(130_000))
+    assert len(text) > 1_000_000
+    (ids,) = ut.encode_texts([text], v)
+    assert ut.decode_ids(ids, v) == text
+
+
 def test_trie_finds_exactly_its_pieces():
     words = {w.encode(): i for i, w in enumerate(["a", "ab", "abc", "b", "ba", "é", "éa"])}
     trie = ut.Trie(words)
