@@ -37,15 +37,40 @@ PHRASES = (
     Template("reserved", "all rights reserved", "all rights reserved"),
 )
 
+PUBLISHED = "as published by the free software foundation"
+#: Notices and opening passages of common licences. Those that name a version also
+#: require the words around it.
 NOTICES = (
+    Template("agpl", "gnu affero general public license", "affero general public license", 0.8),
     Template("apache", "licensed under the apache license version", "apache license", 0.3),
+    Template("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache license version 2 0", 0.2),
+    Template("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", "agreed to in writing software distributed under the license", 0.8),
+    Template("boost", "boost software license", "boost software license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms", 0.8),
+    Template("bsd-2-clause", "materials provided with the distribution this software is provided by", "distribution this software is provided by", 0.8),
+    Template("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "contributors may be used to endorse or promote products", 0.8),
     Template("cc-by-nc", "cc by nc", "cc by nc"),
     Template("cc-by-sa", "cc by sa", "cc by sa"),
+    Template("cc0", "cc0 1 0 universal", "cc0 1 0"),
+    Template("epl", "eclipse public license", "eclipse public license"),
+    *(
+        Template(f"gpl-{version}", text, text)
+        for version in (2, 3)
+        for text in (
+            f"gnu general public license version {version}",
+            f"gnu general public license v{version}",
+            f"gnu general public license {PUBLISHED} version {version}",
+            f"gnu general public license {PUBLISHED} either version {version} of the license",
+        )
+    ),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "distribute this software for any purpose with or without fee", 0.8),
     Template("lgpl", "gnu lesser general public license", "lesser general public license", 0.8),
     Template("mit", "released under the mit license", "mit license", 0.4),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person", 0.8),
     Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license", 0.3),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0", 0.5),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software", 0.8),
+    Template("zlib", "without any express or implied warranty in no event will the authors be held liable", "implied warranty in no event will the authors", 0.8),
 )
 
 

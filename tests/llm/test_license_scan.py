@@ -63,3 +63,39 @@ def test_short_forms_of_a_notice_count(spark, tmp_path):
     texts = ["Apache License 2.0", "Licensed under the Mozilla Public License", "Mozilla Public License"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id: r.labels for r in licence_notices(spark, str(tmp_path)).collect()} == {0: "apache", 1: "mpl", 2: "mpl"}
+
+
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+   products derived from this software without specific prior written permission."""
+
+
+def test_versions_are_told_apart(spark, tmp_path):
+    cases = {
+        GPL.format("", 2): "gpl,gpl-2",
+        GPL.format("", 3): "gpl,gpl-3",
+        GPL.format("Lesser ", 3): "gpl,lgpl",
+        GPL.format("Affero ", 3): "agpl,gpl",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "gpl,gpl-3",
+        "Under the GNU General Public License v2.": "gpl,gpl-2",
+        "the General Public License": "gpl",
+        BSD.format(""): "bsd,bsd-2-clause",
+        BSD.format(CLAUSE): "bsd,bsd-3-clause",
+        'Licensed under the Apache License, Version 2.0 (the "License");': "apache,apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "apache",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "mpl,mpl-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "The software is provided by us without any fee, free of charge, in version 2 of the shop.": "",
+    }
+    spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.labels for r in licence_notices(spark, str(tmp_path)).collect()} == dict(enumerate(cases.values()))
