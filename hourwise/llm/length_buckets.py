@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourwise.session import work_dir
+from hourwise.session import fresh_path
 
 
 def bucket_limits(counts: np.ndarray, buckets: int) -> list[int]:
@@ -42,23 +42,22 @@ def bucket_limits(counts: np.ndarray, buckets: int) -> list[int]:
     return limits[::-1]
 
 
-def pack(docs: DataFrame, length: Column, most: int = 2048, buckets: int = 8, budget: int = 1 << 16, key: str = "doc_id", group_rows: int = 1 << 16) -> DataFrame:
-    """Batches of padded sequences: the key, ``part``, ``n_tokens``, ``padded_to``
-    and ``batch``, a number within the bucket of that padded length.
+def pack(docs: DataFrame, tokens: Column, most: int = 2048, buckets: int = 8, budget: int = 1 << 16, key: str = "doc_id", group_rows: int = 1 << 14) -> DataFrame:
+    """Batches of padded sequences: the key, ``part``, ``n_tokens``, ``tokens``,
+    ``padded_to`` and ``batch``, a number within the bucket of that padded length.
 
-    ``length`` gives each document's tokens. One longer than ``most`` becomes
+    ``tokens`` gives each document's ids. A document of more than ``most`` becomes
     several parts of consecutive tokens. All batches but the last of a bucket are
     full: they hold as many sequences as fit ``budget`` padded tokens. Documents
-    without tokens, or of null length, are returned with null bucket and batch.
+    without tokens, or with null ones, are returned with null bucket and batch.
     """
-    work_dir(docs.sparkSession)
-    parts = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("n") / most).cast("int") - 1, F.lit(0)))
-    sequences = (
-        docs.select(F.col(key).alias("id"), F.coalesce(length, F.lit(0)).cast("long").alias("n"))
-        .select("id", "n", F.explode(parts).alias("part"))
-        .select("id", "part", F.least(F.lit(most), F.col("n") - F.col("part") * most).cast("int").alias("n"))
-        .checkpoint()
-    )
+    spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "sequences")
+    whole = docs.select(F.col(key).alias("id"), F.coalesce(tokens, F.array().cast("array<int>")).alias("tokens"))
+    last = F.greatest(F.ceil(F.array_size("tokens") / most).cast("int") - 1, F.lit(0))
+    parts = F.transform(F.sequence(F.lit(0), last), lambda part: F.slice("tokens", part * most + 1, most))
+    # Cut before they are exploded, so that no row carries the whole document.
+    whole.select("id", F.posexplode(parts).alias("part", "tokens")).select("*", F.array_size("tokens").alias("n")).write.parquet(path)
+    sequences = spark.read.parquet(path)
     # At most as many rows as lengths are allowed.
     histogram = {r["n"]: r["count"] for r in sequences.groupBy("n").count().collect()}
     counts = np.zeros(most + 1, np.int64)
@@ -70,7 +69,7 @@ def pack(docs: DataFrame, length: Column, most: int = 2048, buckets: int = 8, bu
     # Number a bucket's sequences without sorting it in one task: within groups
     # of bounded size, starting from the sizes of the groups before.
     groups = 1 + int(counts.sum()) // group_rows
-    dealt = sequences.select("id", "part", "n", F.when(F.col("n") > 0, padded).alias("padded_to"), F.pmod(F.xxhash64("id", "part"), F.lit(groups)).alias("group"))
+    dealt = sequences.select("*", F.when(F.col("n") > 0, padded).alias("padded_to"), F.pmod(F.xxhash64("id", "part"), F.lit(groups)).alias("group"))
     filled = dealt.where("n > 0")
     sizes = filled.groupBy("padded_to", "group").agg(F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("padded_to").orderBy("group")) - F.col("size")
@@ -78,5 +77,5 @@ def pack(docs: DataFrame, length: Column, most: int = 2048, buckets: int = 8, bu
     batch = F.floor((F.col("before") + F.col("place")) / F.greatest(F.floor(F.lit(budget) / F.col("padded_to")), F.lit(1)))
     packed = filled.withColumn("place", place).join(sizes.select("padded_to", "group", before.alias("before")), ["padded_to", "group"]).withColumn("batch", batch)
     empty = dealt.where("n = 0").withColumn("batch", F.lit(None).cast("long"))
-    columns = [F.col("id").alias(key), "part", F.col("n").alias("n_tokens"), "padded_to", "batch"]
+    columns = [F.col("id").alias(key), "part", F.col("n").alias("n_tokens"), "tokens", "padded_to", "batch"]
     return packed.select(columns).union(empty.select(columns))

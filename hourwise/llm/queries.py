@@ -76,7 +76,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Padded batches of all documents: one row for each part of up to 2,048 tokens."""
-    return length_buckets.pack(table(spark, tables_dir, "documents"), unigram_tokens.count_pieces(F.col("text"), default_vocabulary()))
+    encoded = unigram_tokens.encode_table(table(spark, tables_dir, "documents"), default_vocabulary(), check=False)
+    return length_buckets.pack(encoded, F.col("ids"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -270,19 +270,9 @@ def encode(text: Column, v: Vocabulary) -> Column:
     return ids(text)
 
 
-def count_pieces(text: Column, v: Vocabulary) -> Column:
-    """How many piece ids ``encode`` gives each text; null for null."""
-
-    @F.pandas_udf("long")
-    def n(texts: pd.Series) -> pd.Series:
-        return _in_batches(texts, lambda batch: list(map(len, encode_texts(batch, v))))
-
-    return n(text)
-
-
-def encode_table(docs: DataFrame, v: Vocabulary, text: str = "text", keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encode_table(docs: DataFrame, v: Vocabulary, text: str = "text", keys: tuple[str, ...] = ("doc_id",), check: bool = True) -> DataFrame:
     """The keys, ``ids`` as ``encode`` gives them, and ``restored``: whether decoding
-    them gives the text back, which a null text counts as.
+    them gives the text back, which a null text counts as. It is null without ``check``.
 
     Texts are read and their ids handed on a few at a time, so that a task's memory
     does not depend on how many rows Spark sends it at once.
@@ -297,11 +287,11 @@ def encode_table(docs: DataFrame, v: Vocabulary, text: str = "text", keys: tuple
                 part = batch.slice(start, end - start)
                 texts = part.column(len(keys)).to_pylist()
                 ids = encode_texts([t or "" for t in texts], v)
-                restored = [t is None or decode_ids(i, v) == t for t, i in zip(texts, ids)]
+                restored = [t is None or decode_ids(i, v) == t if check else None for t, i in zip(texts, ids)]
                 starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 missing = pa.array([t is None for t in texts])
                 lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids)), mask=missing)
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(keys)], lists, pa.array(restored)], [*keys, "ids", "restored"])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keys)], lists, pa.array(restored, pa.bool_())], [*keys, "ids", "restored"])
 
     return rows.mapInArrow(encoded, rows.drop("_text").schema)
 

@@ -24,11 +24,17 @@ def test_limits_waste_no_more_than_any_other_choice():
     assert lb.bucket_limits(np.zeros(5, int), 3) == []
 
 
+def ones(n):
+    """As many made-up tokens; null for null."""
+    return F.array_repeat(F.lit(1), n.cast("int"))
+
+
 def check(rows, lengths, most, budget):
     """Every token once, no batch over the budget, all but one per bucket full."""
     total, batches = {}, {}
     for r in rows:
         total[r.doc_id] = total.get(r.doc_id, 0) + r.n_tokens
+        assert len(r.tokens) == r.n_tokens
         assert 0 <= r.n_tokens <= most
         if r.n_tokens:
             assert r.n_tokens <= r.padded_to
@@ -43,8 +49,13 @@ def check(rows, lengths, most, budget):
 
 def test_documents_are_packed_whole(spark, sf001, odd):
     for folder in (sf001, odd):
-        lengths = {r.doc_id: r.n_tokens for r in document_tokens(spark, folder).select("doc_id", "n_tokens").collect()}
-        check(packed_documents(spark, folder).collect(), lengths, 2048, 1 << 16)
+        ids = {r.doc_id: r.ids or [] for r in document_tokens(spark, folder).select("doc_id", "ids").collect()}
+        rows = packed_documents(spark, folder).collect()
+        check(rows, {i: len(tokens) for i, tokens in ids.items()}, 2048, 1 << 16)
+        joined = {i: [] for i in ids}
+        for r in sorted(rows, key=lambda r: r.part):
+            joined[r.doc_id] += r.tokens
+        assert joined == ids
 
 
 def test_a_text_without_spaces_fills_as_many_parts_as_its_tokens(spark, tmp_path):
@@ -58,12 +69,12 @@ def test_a_text_without_spaces_fills_as_many_parts_as_its_tokens(spark, tmp_path
 
 def test_groups_share_one_numbering(spark):
     df = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 23).alias("n"), F.lit(1).alias("batch"))
-    rows = lb.pack(df, F.col("n"), most=10, buckets=3, budget=64, group_rows=100).collect()
+    rows = lb.pack(df, ones(F.col("n")), most=10, buckets=3, budget=64, group_rows=100).collect()
     check(rows, {i: i % 23 for i in range(3000)}, 10, 64)
-    assert lb.pack(df.limit(0), F.col("n")).count() == 0
+    assert lb.pack(df.limit(0), ones(F.col("n"))).count() == 0
 
 
 def test_null_lengths_and_repeated_rows(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (2, 5), (None, 3)], "doc_id long, n int")
-    rows = lb.pack(df, F.col("n")).collect()
+    rows = lb.pack(df, ones(F.col("n"))).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 3), (1, 0), (2, 5), (2, 5)]
