@@ -32,7 +32,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that fail no rule of the default policy."""
+    """Documents that fail no rule of the default policy. A null text has no words and
+    goes; repeated rows are judged alike."""
     entries = quality_rules.ledger(docs.select(F.struct("*").alias("row"), "text"), keys=("row",))
     return entries.where(quality_rules.passes(quality_rules.DEFAULT)).select("row.*")
 
@@ -43,8 +44,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Padded batches of the tokens of what is left."""
-    return length_buckets.pack(docs, unigram_tokens.count_pieces(F.col("text"), default_vocabulary()))
+    """Padded batches of the tokens of what is left, ready to train on. A document of
+    null or empty text has no tokens and is in no batch."""
+    return length_buckets.pack(unigram_tokens.encode_table(docs, default_vocabulary(), check=False), F.col("ids"))
 
 
 STAGES = [
