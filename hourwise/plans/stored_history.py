@@ -57,18 +57,6 @@ def within(days: list[dt.date]) -> Column:
     return found
 
 
-def history_of_days(inputs: Inputs, days: list[dt.date]) -> DataFrame:
-    """The training rows of some days, with their ``day``."""
-    window = inputs.window
-    pairs = hist.mapped_branches(hist.series_branches(inputs.keyed, inputs.cities))
-    grid = hist.expand_series(pairs, window, dt.datetime.combine(min(days), dt.time()), min(window.train_end_ts, dt.datetime.combine(max(days), dt.time(23))))
-    day = F.to_date("hour_ts")
-    demand = hist.hourly_demand(inputs.keyed.where(within(days)), inputs.cities)
-    parts = hist.series_partitions(window, inputs.spark)
-    dense = hist.densify(grid.where(day.isin(days)), hist.by_series(demand.where(day.isin(days)), parts))
-    return hist.with_calendar(dense, window.start_ts).select(*hist.HISTORY_COLUMNS, day.alias("day"))
-
-
 def refresh_history(inputs: Inputs, table: str) -> list[dt.date]:
     """Bring the table at ``table`` to the state of the given orders and run date,
     creating it if needed. Returns the days written again.
@@ -85,7 +73,12 @@ def refresh_history(inputs: Inputs, table: str) -> list[dt.date]:
     if changed:
         window = inputs.window
         tasks = hist.grid_partitions(spark, 24 * max(1, window.n_branches) * len(window.service_types)) // int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = history_of_days(inputs, changed).repartition("day", F.pmod("branch_id", F.lit(max(1, tasks))))
+        pairs = hist.mapped_branches(hist.series_branches(inputs.keyed, inputs.cities))
+        demand = hist.hourly_demand(inputs.keyed.where(within(changed)), inputs.cities)
+        daily = hist.training_days(pairs, demand, window, changed)
+        # Moved to the task that writes their day before there is a row per hour.
+        daily = daily.repartition("day", F.pmod("branch_id", F.lit(max(1, tasks))))
+        rows = hist.each_hour(daily, window.train_end_ts).select(*hist.HISTORY_COLUMNS, "day")
         rows.write.partitionBy("day").parquet(os.path.join(table, folder))
     fresh = {str(d): {"state": states[str(d)], "folder": f"{folder}/day={d}"} for d in changed}
     publish(spark, table, lambda _: {d: fresh.get(d) or stored[d] for d in states})
