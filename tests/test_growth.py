@@ -1,6 +1,7 @@
 """What jobs move and store grows no faster than it must."""
 
 from hourwise.operators import history as hist
+from hourwise.plans.forecast import forecast_stages
 from hourwise.plans.inputs import load_inputs
 
 
@@ -13,3 +14,10 @@ def test_the_training_table_shuffles_no_row_per_hour(spark, sf0001):
     plan = plan_of(hist.training_history(inputs.keyed, inputs.cities, inputs.window))
     assert "Join" not in plan[: plan.index("posexplode")]
     assert "Exchange" not in plan[: plan.index("posexplode")]
+
+
+def test_a_run_stores_its_large_tables_in_columns(spark, sf0001):
+    stages = forecast_stages(load_inputs(spark, sf0001), "slot_mean", materialize=True)
+    for table in (stages.training, stages.base):
+        files = table.inputFiles()
+        assert files and all(f.endswith(".parquet") for f in files)
