@@ -8,6 +8,7 @@ reaches any join or shuffle as a handful of pre-aggregated rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from hourwise.operators.cities import without_edges
 from hourwise.operators.history import HistoryWindow, city_multiplicity, hourly_counts
 
 SERIES = ["branch_id", "service_type_id", "city"]
+#: Orders that one task groups by id, in a few hundred MB.
+IDS_PER_TASK = 500_000
 
 
 def unmapped_branches(keyed: DataFrame, cities: DataFrame) -> DataFrame:
@@ -56,10 +59,17 @@ def conflicting_branch_cities(cities: DataFrame) -> DataFrame:
 
 
 def duplicate_order_ids(orders: DataFrame, since: dt.date) -> DataFrame:
-    """Order ids with more than one row: rows, distinct ready times, active rows."""
+    """Order ids with more than one row: rows, distinct ready times, active rows.
+
+    Nearly every id is a group of its own, which no task can combine beforehand. So
+    the number of tasks grows with the orders, and the memory of one task does not.
+    """
     active = (F.col("ready_ts") >= ntz(since)) & F.col("cancel_ts").isNull()
+    known = orders.where(F.col("order_id").isNotNull())
+    tasks = max(int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(known.count() / IDS_PER_TASK))
     return (
-        orders.where(F.col("order_id").isNotNull())
+        known.select("order_id", "ready_ts", "cancel_ts")
+        .repartition(tasks, "order_id")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

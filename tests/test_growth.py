@@ -1,8 +1,11 @@
 """What jobs move and store grows no faster than it must."""
 
+import re
+
 from hourwise.operators import history as hist
+from hourwise.operators import reports
 from hourwise.plans.forecast import forecast_stages
-from hourwise.plans.inputs import load_inputs
+from hourwise.plans.inputs import SNAPSHOT, load_inputs
 
 
 def plan_of(df) -> str:
@@ -21,3 +24,12 @@ def test_a_run_stores_its_large_tables_in_columns(spark, sf0001):
     for table in (stages.training, stages.base):
         files = table.inputFiles()
         assert files and all(f.endswith(".parquet") for f in files)
+
+
+def test_repeated_orders_are_sought_in_more_tasks_when_there_are_more(spark, monkeypatch):
+    rows = [(n % 900, None, None) for n in range(1000)]
+    orders = spark.createDataFrame(rows, "order_id LONG, ready_ts TIMESTAMP_NTZ, cancel_ts TIMESTAMP_NTZ")
+    monkeypatch.setattr(reports, "IDS_PER_TASK", 20, raising=False)
+    found = reports.duplicate_order_ids(orders, SNAPSHOT.since)
+    assert found.count() == 100
+    assert re.search(r"hashpartitioning\(order_id#\d+L, 50\)", plan_of(found))
