@@ -195,17 +195,23 @@ def series_sparsity(history: DataFrame) -> DataFrame:
     )
 
 
-def hourly_demand_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile of hourly demand per series.
+def hourly_demand_quantiles(history: DataFrame) -> DataFrame:
+    """Median and 95th percentile of hourly demand per series: the demand with which
+    that share of the hours is reached, in ascending order.
 
-    ``percentile_approx`` keeps a bounded summary per group, so a long series
-    is never gathered in one place; its rank error is about n / ``accuracy``.
+    A series has many hours but few different demands, so the hours of each demand are
+    counted where they lie and only the counts are sorted.
     """
-    return history.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("n_hours"),
+    counts = history.groupBy(*SERIES, "demand").agg(F.count(F.lit(1)).alias("n"), F.count("demand").alias("n_known"))
+    series = Window.partitionBy(*SERIES)
+    upto = F.sum("n_known").over(series.orderBy("demand"))
+    ranked = counts.withColumns({"upto": upto, "of": F.sum("n_known").over(series)})
+    quantile = lambda percent: F.min(F.when(F.col("upto") >= F.ceil(F.col("of") * percent / 100), F.col("demand"))).cast("long")
+    return ranked.groupBy(*SERIES).agg(
+        F.sum("n").alias("n_hours"),
         F.max("demand").cast("long").alias("max_demand"),
-        F.percentile_approx("demand", 0.5, accuracy).cast("long").alias("p50"),
-        F.percentile_approx("demand", 0.95, accuracy).cast("long").alias("p95"),
+        quantile(50).alias("p50"),
+        quantile(95).alias("p95"),
     )
 
 

@@ -33,3 +33,12 @@ def test_repeated_orders_are_sought_in_more_tasks_when_there_are_more(spark, mon
     found = reports.duplicate_order_ids(orders, SNAPSHOT.since)
     assert found.count() == 100
     assert re.search(r"hashpartitioning\(order_id#\d+L, 50\)", plan_of(found))
+
+
+def test_quantiles_sort_a_row_per_demand_not_per_hour(spark):
+    """Made-up series of 100 hours with demands 0, 3 and 7, and one without any known."""
+    rows = [(1, 1, "x", 0)] * 50 + [(1, 1, "x", 3)] * 44 + [(1, 1, "x", 7)] * 6 + [(2, 1, "x", None)]
+    history = spark.createDataFrame(rows, "branch_id int, service_type_id int, city string, demand long")
+    found = reports.hourly_demand_quantiles(history)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, "x", 100, 7, 0, 7), (2, 1, "x", 1, None, None, None)}
+    assert "percentile" not in plan_of(found)
