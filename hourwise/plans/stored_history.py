@@ -78,7 +78,7 @@ def refresh_history(inputs: Inputs, table: str) -> list[dt.date]:
         daily = hist.training_days(pairs, demand, window, changed)
         # Moved to the task that writes their day before there is a row per hour.
         daily = daily.repartition("day", F.pmod("branch_id", F.lit(max(1, tasks))))
-        rows = hist.each_hour(daily, window.train_end_ts).select(*hist.HISTORY_COLUMNS, "day")
+        rows = hist.each_hour(daily).select(*hist.HISTORY_COLUMNS, "day")
         rows.write.partitionBy("day").parquet(os.path.join(table, folder))
     fresh = {str(d): {"state": states[str(d)], "folder": f"{folder}/day={d}"} for d in changed}
     publish(spark, table, lambda _: {d: fresh.get(d) or stored[d] for d in states})

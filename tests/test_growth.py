@@ -2,8 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from hourwise.operators import history as hist
-from hourwise.operators import reports
+from hourwise.operators import model, reports
 from hourwise.plans.forecast import forecast_stages
 from hourwise.plans.inputs import SNAPSHOT, load_inputs
 
@@ -35,6 +37,12 @@ def test_repeated_orders_are_sought_in_more_tasks_when_there_are_more(spark, mon
     assert re.search(r"hashpartitioning\(order_id#\d+L, 50\)", plan_of(found))
 
 
+def test_a_run_stores_a_row_per_day_not_per_hour(spark, sf0001):
+    stages = forecast_stages(load_inputs(spark, sf0001), "slot_mean", materialize=True)
+    files = stages.training.inputFiles()
+    assert spark.read.parquet(*files).count() * 24 == stages.training.count()
+
+
 def test_quantiles_sort_a_row_per_demand_not_per_hour(spark):
     """Made-up series of 100 hours with demands 0, 3 and 7, and one without any known."""
     rows = [(1, 1, "x", 0)] * 50 + [(1, 1, "x", 3)] * 44 + [(1, 1, "x", 7)] * 6 + [(2, 1, "x", None)]
@@ -42,3 +50,15 @@ def test_quantiles_sort_a_row_per_demand_not_per_hour(spark):
     found = reports.hourly_demand_quantiles(history)
     assert {tuple(r) for r in found.collect()} == {(1, 1, "x", 100, 7, 0, 7), (2, 1, "x", 1, None, None, None)}
     assert "percentile" not in plan_of(found)
+
+
+def test_the_last_day_of_a_history_may_be_incomplete(spark):
+    """Made-up orders until 05:00 on the second day, which has six hours then."""
+    orders = spark.createDataFrame([(1, 1, 1, "2026-01-05 03:10:00"), (2, 1, 1, "2026-01-06 05:20:00")], "order_id long, branch_id int, service_type_id int, ready_ts string")
+    orders = orders.withColumn("ready_ts", F.col("ready_ts").cast("timestamp_ntz"))
+    cities = spark.createDataFrame([(1, "x")], "branch_id int, city string")
+    window = hist.collect_window(orders, SNAPSHOT.as_of)
+    dense = hist.dense_hourly_demand(orders, cities, window)
+    assert (dense.count(), dense.agg(F.sum("demand")).first()[0]) == (30, 2)
+    days = hist.training_days(cities, hist.hourly_demand(orders, cities), window)
+    assert {r.weekday: r.n for r in model.slot_mean_profile(days).groupBy("weekday").agg(F.sum("n_hours").alias("n")).collect()} == {1: 24, 2: 6}
