@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hourwise.operators import history as hist
 from hourwise.operators import model, reports
+from hourwise.plans import queries
 from hourwise.plans.forecast import forecast_stages
 from hourwise.plans.inputs import SNAPSHOT, load_inputs
 
@@ -43,6 +44,17 @@ def test_a_run_stores_a_row_per_day_not_per_hour(spark, sf0001):
     assert spark.read.parquet(*files).count() * 24 == stages.training.count()
 
 
+def test_a_forest_is_fitted_in_one_task_per_core(spark, sf0001):
+    """Each task sends statistics of all nodes, however few rows it has."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "100")
+        training = queries.forest_history(queries.forest_inputs(spark, sf0001))
+        assert training.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_quantiles_sort_a_row_per_demand_not_per_hour(spark):
     """Made-up series of 100 hours with demands 0, 3 and 7, and one without any known."""
     rows = [(1, 1, "x", 0)] * 50 + [(1, 1, "x", 3)] * 44 + [(1, 1, "x", 7)] * 6 + [(2, 1, "x", None)]
