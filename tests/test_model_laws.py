@@ -39,6 +39,12 @@ def test_forest_recovers_a_planted_pattern(spark):
     assert row.importance_hour > 0.3 > row.importance_week_index
 
 
+def test_a_forest_does_not_depend_on_how_rows_are_dealt_out(spark):
+    history = planted(spark)
+    first, second = (model.fit_demand_model(history.repartition(n, "branch_id", "hour"), None, SMALL) for n in (2, 5))
+    assert first.nodes.equals(second.nodes)
+
+
 def test_scoring_each_slot_once_gives_every_hour_its_prediction(spark):
     history = planted(spark)
     fitted = model.fit_demand_model(history, None, SMALL)
