@@ -1,14 +1,19 @@
 """What jobs move and store grows no faster than it must."""
 
 import re
+from functools import partial
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from hourwise.config import ForestParams
+from hourwise.operators import forest
 from hourwise.operators import history as hist
 from hourwise.operators import model, reports
 from hourwise.plans import queries
 from hourwise.plans.forecast import forecast_stages
 from hourwise.plans.inputs import SNAPSHOT, load_inputs
+from tests.test_model_laws import planted
 
 
 def plan_of(df) -> str:
@@ -74,3 +79,14 @@ def test_the_last_day_of_a_history_may_be_incomplete(spark):
     assert (dense.count(), dense.agg(F.sum("demand")).first()[0]) == (30, 2)
     days = hist.training_days(cities, hist.hourly_demand(orders, cities), window)
     assert {r.weekday: r.n for r in model.slot_mean_profile(days).groupBy("weekday").agg(F.sum("n_hours").alias("n")).collect()} == {1: 24, 2: 6}
+
+
+def test_each_task_sends_one_row_per_node_of_a_forest(spark):
+    """Whatever the number of weeks, hours and branches that a node may be split at."""
+    series, frame = forest.series_cells(planted(spark))
+    params = ForestParams(num_trees=2)
+    low, high = np.full((2, 5), -np.inf), np.full((2, 5), np.inf)
+    count = partial(forest.count_nodes, frame=frame, tree=np.arange(2), low=low, high=high, params=params)
+    counts = series.coalesce(1).mapInArrow(count, forest.COUNTS).collect()
+    assert sorted(r.node for r in counts) == [0, 1]
+    assert all(len(r.branches) == 2 and sum(r.branch_n) == sum(r.n[:7]) for r in counts)
