@@ -74,7 +74,8 @@ def refresh_history(inputs: Inputs, table: str) -> list[dt.date]:
         window = inputs.window
         tasks = hist.grid_partitions(spark, 24 * max(1, window.n_branches) * len(window.service_types)) // int(spark.conf.get("spark.sql.shuffle.partitions"))
         pairs = hist.mapped_branches(hist.series_branches(inputs.keyed, inputs.cities))
-        demand = hist.hourly_demand(inputs.keyed.where(within(changed)), inputs.cities)
+        parts = hist.series_partitions(window, spark)
+        demand = hist.hourly_demand(inputs.keyed.where(within(changed)), inputs.cities, parts)
         daily = hist.training_days(pairs, demand, window, changed)
         # Moved to the task that writes their day before there is a row per hour.
         daily = daily.repartition("day", F.pmod("branch_id", F.lit(max(1, tasks))))

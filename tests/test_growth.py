@@ -90,3 +90,12 @@ def test_each_task_sends_one_row_per_node_of_a_forest(spark):
     counts = series.coalesce(1).mapInArrow(count, forest.COUNTS).collect()
     assert sorted(r.node for r in counts) == [0, 1]
     assert all(len(r.branches) == 2 and sum(r.branch_n) == sum(r.n[:7]) for r in counts)
+
+
+def test_orders_are_shuffled_once_for_a_history(spark, sf0001):
+    """Dealt out by series, then counted and filled up where they lie."""
+    inputs = load_inputs(spark, sf0001)
+    plan = plan_of(hist.daily_history(inputs.keyed, inputs.cities, inputs.window))
+    to_orders = plan[: plan.index("FileScan")]
+    assert to_orders.count("Exchange hashpartitioning") == 1
+    assert to_orders.index("Exchange") > to_orders.rindex("HashAggregate")
