@@ -1,5 +1,6 @@
 """What jobs move and store grows no faster than it must."""
 
+import os
 import re
 from functools import partial
 
@@ -10,9 +11,11 @@ from hourwise.config import ForestParams
 from hourwise.operators import forest
 from hourwise.operators import history as hist
 from hourwise.operators import model, reports
-from hourwise.plans import queries
+from hourwise.plans import backtest, queries
 from hourwise.plans.forecast import forecast_stages
 from hourwise.plans.inputs import SNAPSHOT, load_inputs
+from hourwise.session import work_dir
+from hourwise.sources.tables import read_forecast
 from tests.test_model_laws import planted
 
 
@@ -99,3 +102,12 @@ def test_orders_are_shuffled_once_for_a_history(spark, sf0001):
     to_orders = plan[: plan.index("FileScan")]
     assert to_orders.count("Exchange hashpartitioning") == 1
     assert to_orders.index("Exchange") > to_orders.rindex("HashAggregate")
+
+
+def test_past_runs_leave_only_their_forecasts(spark, sf0001, tmp_path):
+    past = queries.past_runs(spark, sf0001, first_weeks_back=1, last_weeks_back=0)
+    tables = lambda: {name for name in os.listdir(work_dir(spark)) if name.startswith(("training-", "base-forecast-"))}
+    before = tables()
+    backtest.append_past_runs(past, str(tmp_path / "history"))
+    assert tables() == before
+    assert read_forecast(spark, str(tmp_path / "history")).select("run_date").distinct().count() == 2
